@@ -102,6 +102,11 @@ def fit_category_dictionaries(df: DataFrame, columns: list[str]) -> CategoryDict
     Only the per-column entry count and text size reach the driver, to decide
     whether a dictionary is small enough to broadcast.
     """
+    if not columns:
+        empty = df.sparkSession.createDataFrame(
+            [], "column_name string, value string, row_count bigint, category_index int"
+        )
+        return CategoryDictionaries(table=empty, columns=[], sizes={})
     checkpoint_root(df.sparkSession)
     table = rank_categories(category_counts(df, columns)).checkpoint(eager=True)
     sizes = {

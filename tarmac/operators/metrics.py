@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,39 +30,73 @@ def positive(label: str = "label") -> Column:
     return F.col(label).cast("double") > 0.5
 
 
+def score_counts(df: DataFrame, score: str = "prediction", label: str = "label", weight: str | None = None) -> DataFrame:
+    """(score, pos, neg): positive and negative weight per distinct score (partial aggregation)."""
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    return df.groupBy(F.col(score).cast("double").alias("score")).agg(
+        F.sum(F.when(positive(label), w).otherwise(0.0)).alias("pos"),
+        F.sum(F.when(~positive(label), w).otherwise(0.0)).alias("neg"),
+    )
+
+
+def auc_from_counts(counts: DataFrame) -> float:
+    """Exact ROC area from (score, pos, neg) rows; tied scores count one half.
+
+    AUC = sum over scores of pos * (negatives with a lower score + neg / 2), over P * N.
+    The running count of lower negatives is distributed: scores are range
+    partitioned, each range keeps its own running sum, and each range is offset by
+    the negatives of all lower ranges (one small row per range).
+    """
+    ranged = counts.repartitionByRange("score").withColumn("pid", F.spark_partition_id())
+    before = Window.partitionBy("pid").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("below", F.coalesce(F.sum("neg").over(before), F.lit(0.0)))
+    totals = ranged.groupBy("pid").agg(F.sum("neg").alias("range_neg"))
+    lower_ranges = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("pid", F.coalesce(F.sum("range_neg").over(lower_ranges), F.lit(0.0)).alias("offset"))
+    joined = local.join(F.broadcast(offsets), "pid")
+    row = joined.agg(
+        F.sum(F.col("pos") * (F.col("offset") + F.col("below") + F.col("neg") / 2.0)).alias("num"),
+        F.sum("pos").alias("p"),
+        F.sum("neg").alias("n"),
+    ).first()
+    p, n = row["p"] or 0.0, row["n"] or 0.0
+    if p == 0:
+        return 0.0
+    if n == 0:
+        return 1.0
+    return float(row["num"] / (p * n))
+
+
+def score_bins(df: DataFrame, score: str, num_bins: int) -> DataFrame:
+    """``df`` with ``score`` replaced by the index of its bin among at most ``num_bins``
+    bins of consecutive scores, cut at approximate quantiles (one aggregation)."""
+    probs = [i / num_bins for i in range(1, num_bins)]
+    cuts = df.agg(F.percentile_approx(F.col(score).cast("double"), probs, 10 * num_bins)).first()[0] or []
+    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+    if len(splits) < 3:
+        return df.withColumn(score, F.lit(0.0))
+    return (
+        Bucketizer(splits=splits, inputCol=score, outputCol="__bin", handleInvalid="keep")
+        .transform(df.withColumn(score, F.col(score).cast("double")))
+        .withColumn(score, F.col("__bin"))
+        .drop("__bin")
+    )
+
+
 def roc_auc(
     df: DataFrame,
     score: str = "prediction",
     label: str = "label",
     weight: str | None = None,
     num_bins: int = 0,
-    positives: float | None = None,
-    negatives: float | None = None,
 ) -> float:
     """Area under the ROC curve of ``score`` against ``label > 0.5``.
 
     ``num_bins=0`` uses every distinct score (ties count one half); a positive
-    ``num_bins`` groups consecutive scores into at most that many bins. Sorting and
-    counting are MLlib's distributed ones. With no negatives the area is 1.0, with
-    no positives 0.0.
+    ``num_bins`` first groups consecutive scores into at most that many bins,
+    whose rows then count as tied. With no negatives the area is 1.0, with no
+    positives 0.0.
     """
-    if positives is None or negatives is None:
-        w = F.col(weight).cast("double") if weight else F.lit(1.0)
-        row = df.agg(
-            F.sum(F.when(positive(label), w).otherwise(0.0)).alias("p"),
-            F.sum(F.when(~positive(label), w).otherwise(0.0)).alias("n"),
-        ).first()
-        positives, negatives = row["p"] or 0.0, row["n"] or 0.0
-    if positives == 0:
-        return 0.0
-    if negatives == 0:
-        return 1.0
-    cols = [F.col(score).cast("double").alias(score), F.when(positive(label), 1.0).otherwise(0.0).alias("__label")]
-    if weight:
-        cols.append(F.col(weight).cast("double").alias("__weight"))
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol=score, labelCol="__label", metricName="areaUnderROC", numBins=num_bins
-    )
-    if weight:
-        evaluator.setWeightCol("__weight")
-    return float(evaluator.evaluate(df.select(*cols)))
+    if num_bins:
+        df = score_bins(df, score, num_bins)
+    return auc_from_counts(score_counts(df, score, label, weight))

@@ -90,10 +90,70 @@ def fit_ridge(
 
 
 def fit_ridge_iterative(
-    train: DataFrame, terms: list[str], features: str = "features", label: str = "label", penalty: float = 0.8
+    train: DataFrame,
+    terms: list[str],
+    features: str = "features",
+    label: str = "label",
+    penalty: float = 0.8,
+    tol: float = 1e-9,
+    max_iter: int = 100,
 ) -> LinearDelayModel:
-    """Same model found by L-BFGS, for feature counts too large for a direct solve."""
-    return fit_ridge(train, terms, features, label, penalty, solver="l-bfgs", max_iter=100, tol=1e-9)
+    """The same ridge model found iteratively, for feature counts too large for a direct solve.
+
+    Conjugate gradients on (C + (p / s) diag(C)) w = c without forming C: one pass
+    gives the means, variances and label covariances, then every iteration is one
+    distributed pass computing C v = mean((x - m) ((x - m) . v)). It stops when the
+    objective 0.5 w'Aw - c'w changes by less than ``tol`` relative, or after
+    ``max_iter`` iterations; for this quadratic it converges in at most k steps.
+    """
+    k = len(terms)
+    x = [F.col(features)[i].cast("double") for i in range(k)]
+    y = F.col(label).cast("double")
+    data = train.select(*[xi.alias(f"x{i}") for i, xi in enumerate(x)], y.alias("y")).persist()
+    first = data.agg(
+        F.avg("y").alias("my"),
+        F.var_pop("y").alias("vy"),
+        *[F.avg(f"x{i}").alias(f"m{i}") for i in range(k)],
+        *[F.var_pop(f"x{i}").alias(f"v{i}") for i in range(k)],
+        *[F.covar_pop(f"x{i}", "y").alias(f"c{i}") for i in range(k)],
+    ).first()
+    mean_x = np.array([first[f"m{i}"] for i in range(k)])
+    diag = np.array([first[f"v{i}"] for i in range(k)])
+    c = np.array([first[f"c{i}"] for i in range(k)])
+    s = float(np.sqrt(first["vy"]))
+    ridge = (penalty / s) * diag if s > 0 else np.zeros(k)
+    centered = [F.col(f"x{i}") - F.lit(float(mean_x[i])) for i in range(k)]
+
+    def apply_a(v: np.ndarray) -> np.ndarray:
+        dot = F.lit(0.0)
+        for i in range(k):
+            dot = dot + centered[i] * F.lit(float(v[i]))
+        row = data.agg(*[F.avg(centered[i] * dot).alias(f"a{i}") for i in range(k)]).first()
+        return np.array([row[f"a{i}"] for i in range(k)]) + ridge * v
+
+    w = np.zeros(k)
+    r = c.copy()
+    d = r.copy()
+    rs = float(r @ r)
+    objective = 0.0
+    for _ in range(max_iter):
+        if rs == 0.0:
+            break
+        ad = apply_a(d)
+        alpha = rs / float(d @ ad)
+        w = w + alpha * d
+        r = r - alpha * ad
+        new_objective = -0.5 * float(w @ (c + r))
+        change = abs(new_objective - objective)
+        objective = new_objective
+        rs_new = float(r @ r)
+        if change <= tol * abs(objective):
+            break
+        d = r + (rs_new / rs) * d
+        rs = rs_new
+    data.unpersist()
+    intercept = float(first["my"] - w @ mean_x)
+    return LinearDelayModel(terms=list(terms), weights=[float(v) for v in w], intercept=intercept, penalty=penalty)
 
 
 # ---------------------------------------------------------------------------

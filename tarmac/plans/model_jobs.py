@@ -104,9 +104,7 @@ def _auc_report(spark: SparkSession, data_dir: str, num_bins: int) -> DataFrame:
     counts = scored.agg(
         F.count(F.lit(1)).alias("test_rows"), F.count_if(M.positive()).alias("positives")
     ).first()
-    auc = M.roc_auc(
-        scored, num_bins=num_bins, positives=counts["positives"], negatives=counts["test_rows"] - counts["positives"]
-    )
+    auc = M.roc_auc(scored, num_bins=num_bins)
     scored.unpersist()
     return spark.createDataFrame(
         [(counts["test_rows"], counts["positives"], auc)], "test_rows bigint, positives bigint, roc_auc double"

@@ -89,13 +89,11 @@ def metrics_from_state(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     ).first()
     p, n = int(totals["p"] or 0), int(totals["n"] or 0)
     rows = p + n
-    weighted = state.select(
-        "predicted_delay",
-        F.explode(F.array(
-            F.struct(F.lit(1.0).alias("label"), F.col("positives").cast("double").alias("weight")),
-            F.struct(F.lit(0.0).alias("label"), F.col("negatives").cast("double").alias("weight")),
-        )).alias("x"),
-    ).select("predicted_delay", "x.label", "x.weight").where("weight > 0")
-    auc = M.roc_auc(weighted, score="predicted_delay", label="label", weight="weight", positives=p, negatives=n)
+    counts = state.select(
+        F.col("predicted_delay").alias("score"),
+        F.col("positives").cast("double").alias("pos"),
+        F.col("negatives").cast("double").alias("neg"),
+    )
+    auc = M.auc_from_counts(counts)
     rmse = (totals["sse"] / rows) ** 0.5 if rows else None
     return spark.createDataFrame([(rows, rmse, auc if rows else None)], "test_rows bigint, test_rmse double, roc_auc double")

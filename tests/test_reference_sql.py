@@ -1,0 +1,59 @@
+"""Each job with a reference statement returns the same rows as DuckDB does."""
+
+import math
+import os
+
+import duckdb
+import numpy as np
+import pandas as pd
+import pytest
+
+from tarmac.plans import cleaning_jobs, feature_jobs, model_jobs
+from tarmac.plans.reference_sql import reference_sql
+
+TABLES = ["flight_records", "run_requests", "carrier_codes", "airport_codes", "aircraft_registry"]
+MODULES = [cleaning_jobs, feature_jobs, model_jobs]
+
+
+def job(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise KeyError(name)
+
+
+def normalize(df: pd.DataFrame):
+    def cell(v):
+        if isinstance(v, (list, tuple, np.ndarray)):
+            return tuple(round(float(x), 8) for x in v)
+        if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+            return None
+        if isinstance(v, (bool, np.bool_)):
+            return bool(v)
+        if isinstance(v, (int, float, np.integer, np.floating)):
+            return round(float(v), 8)
+        if isinstance(v, pd.Timestamp):
+            return v.isoformat()
+        return v
+
+    rows = [tuple(cell(v) for v in row) for row in df.astype(object).itertuples(index=False)]
+    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def duck(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_job_matches_reference(spark, duck, name):
+    folder, con = duck
+    want = con.execute(reference_sql()[name]).df()
+    got = job(name)(spark, folder).toPandas()
+    assert list(got.columns) == list(want.columns)
+    assert normalize(got) == normalize(want)
