@@ -108,13 +108,17 @@ def fit_category_dictionaries(df: DataFrame, columns: list[str]) -> CategoryDict
         )
         return CategoryDictionaries(table=empty, columns=[], sizes={})
     checkpoint_root(df.sparkSession)
-    table = rank_categories(category_counts(df, columns)).checkpoint(eager=True)
+    ranked = rank_categories(category_counts(df, columns)).persist()
+    # Persisting first lets the checkpoint write reuse the counted rows instead of
+    # counting again; afterwards the table has no lineage back to the scan.
+    table = ranked.checkpoint(eager=True)
     sizes = {
         r["column_name"]: (int(r["entries"]), int(r["text_bytes"] or 0))
-        for r in table.groupBy("column_name")
+        for r in ranked.groupBy("column_name")
         .agg(F.count(F.lit(1)).alias("entries"), F.sum(F.octet_length("value")).alias("text_bytes"))
         .collect()
     }
+    ranked.unpersist()
     return CategoryDictionaries(table=table, columns=list(columns), sizes=sizes)
 
 

@@ -76,8 +76,10 @@ def frequent_values(df: DataFrame, columns: list[str], support: float = 0.01, k:
     summaries = df.select(*columns).mapInPandas(
         _summaries(columns, k), "column_name string, value string, counter long"
     )
-    merged = summaries.groupBy("column_name", "value").agg(F.sum("counter").alias("counter")).checkpoint(eager=True)
-    total = merged.where(F.col("column_name").isNull()).agg(F.sum("counter")).first()[0] or 0
+    summed = summaries.groupBy("column_name", "value").agg(F.sum("counter").alias("counter")).persist()
+    merged = summed.checkpoint(eager=True)
+    total = summed.where(F.col("column_name").isNull()).agg(F.sum("counter")).first()[0] or 0
+    summed.unpersist()
     floor = (support - 1.0 / (k + 1)) * total
     return merged.where(F.col("column_name").isNotNull() & (F.col("counter") >= F.lit(floor))).select(
         "column_name", "value", F.col("counter").cast("double").alias("approx_count")

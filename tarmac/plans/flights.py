@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +90,13 @@ class DelayJobResult:
     metrics: DataFrame
     preview: DataFrame | None = None
     extra: dict = field(default_factory=dict)
+    cached: list = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop the cached model-table rows once the reports have been computed."""
+        for df in self.cached:
+            df.unpersist()
+        self.cached = []
 
 
 def train_named_model(table: DataFrame, model_name: str, terms: list[str], weights=(0.7, 0.3)) -> DelayJobResult:
@@ -100,7 +108,11 @@ def train_named_model(table: DataFrame, model_name: str, terms: list[str], weigh
     """
     check_model_name(model_name)
     fraction = split_fraction(weights)
-    split = table.withColumn("is_training", is_training(S.ROW_ID, fraction, S.SPLIT_SEED))
+    # Training and every report pass over these rows; keep them (memory, then disk)
+    # instead of re-cleaning and re-joining the records for each pass.
+    split = table.withColumn("is_training", is_training(S.ROW_ID, fraction, S.SPLIT_SEED)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     train = split.where("is_training")
     test = split.where("NOT is_training")
     spark = table.sparkSession
@@ -119,7 +131,7 @@ def train_named_model(table: DataFrame, model_name: str, terms: list[str], weigh
             ("test_roc_auc", auc),
         ]
         metrics = spark.createDataFrame(rows, "metric string, value double")
-        return DelayJobResult(model_name, None, model, scored_test, metrics)
+        return DelayJobResult(model_name, None, model, scored_test, metrics, cached=[split])
     model = ML.MODEL_TRAINERS[model_name](train)
     scored = ML.score(model, test)
     if model_name == "rfc":
@@ -130,13 +142,13 @@ def train_named_model(table: DataFrame, model_name: str, terms: list[str], weigh
             F.when(F.col("probability")[1] > 0.5, 1.0).otherwise(0.0).alias("prediction"),
         )
         metrics = scored_test.agg(F.count(F.lit(1)).alias("test_rows"), M.accuracy().alias("accuracy"))
-        return DelayJobResult(model_name, None, model, scored_test, metrics)
+        return DelayJobResult(model_name, None, model, scored_test, metrics, cached=[split])
     scored_test = scored.select(S.ROW_ID, "label", "prediction")
     metrics = scored_test.agg(F.count(F.lit(1)).alias("test_rows"), M.rmse().alias("test_rmse"))
     preview = (
         scored.select(S.ROW_ID, "prediction", "label", "features").orderBy(S.ROW_ID).limit(5)
     )
-    return DelayJobResult(model_name, None, model, scored_test, metrics, preview=preview)
+    return DelayJobResult(model_name, None, model, scored_test, metrics, preview=preview, cached=[split])
 
 
 def delay_job(spark: SparkSession, data_dir: str, model_name: str, threshold: float = S.FLIGHT_THRESHOLD) -> DelayJobResult:

@@ -205,7 +205,9 @@ def gbt_staged_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_named_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the regression model table and train ``lr`` through the named-model entry point."""
     table, fm = model_table(clean_flight_rows(spark, data_dir), S.ARR_DELAY)
-    return train_named(table, "lr", fm.kept, weights=(0.7, 0.3)).metrics
+    result = train_named(table, "lr", fm.kept, weights=(0.7, 0.3))
+    result.release()
+    return result.metrics
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +220,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("lr", "gbtr", "rfr", "rfc"):
         table, fm = (cls_table, cls_fm) if name == "rfc" else (reg_table, reg_fm)
         result = train_named(table, name, fm.kept)
-        scored = result.scored_test
+        scored = result.scored_test.persist()
         if name == "rfc":
             m = scored.agg(F.count(F.lit(1)).alias("n"), M.accuracy().alias("acc")).first()
             rows.append((name, m["n"], None, m["acc"], None))
@@ -228,6 +230,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             if name == "lr":
                 auc = {r["metric"]: r["value"] for r in result.metrics.collect()}["test_roc_auc"]
             rows.append((name, m["n"], m["rmse"], None, auc))
+        scored.unpersist()
+        result.release()
     reg_table.unpersist()
     return spark.createDataFrame(
         rows, "model string, test_rows bigint, test_rmse double, accuracy double, roc_auc double"
@@ -241,13 +245,16 @@ def _delay_job(spark: SparkSession, data_dir: str, name: str):
 
 def delay_job_lr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job for ``lr``: coefficients, training fit and test ROC area."""
-    return _delay_job(spark, data_dir, "lr").metrics
+    result = _delay_job(spark, data_dir, "lr")
+    result.release()
+    return result.metrics
 
 
 def _tree_job_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     result = _delay_job(spark, data_dir, name)
     baseline = result.extra["baseline"].first()
     m = result.metrics.first()
+    result.release()
     return spark.createDataFrame(
         [(m["test_rows"], baseline["baseline_rmse"], m["test_rmse"])],
         "test_rows bigint, baseline_rmse double, test_rmse double",
@@ -269,6 +276,7 @@ def delay_job_rfc(spark: SparkSession, data_dir: str) -> DataFrame:
     result = _delay_job(spark, data_dir, "rfc")
     baseline = result.extra["baseline"].first()
     m = result.metrics.first()
+    result.release()
     return spark.createDataFrame(
         [(m["test_rows"], baseline["majority_share"], m["accuracy"])],
         "test_rows bigint, majority_share double, accuracy double",
