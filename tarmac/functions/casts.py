@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Text that is a plain signed integer.
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Text accepted as a number: optional sign, digits, optional '.' and digits.
 INTEGER_PART_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?$"
 # Text with no integer digits before the point ('.5', '-.', '.'), read as zero.
@@ -26,12 +28,16 @@ def lenient_int(col: Column | str) -> Column:
     ``'12.7'`` gives 12, ``'-12.7'`` gives -12, ``'007'`` gives 7, ``'+5'`` and
     ``'5.'`` give 5, ``'.5'`` gives 0. ``'NA'``, empty text, ``'1e3'``, ``'-'``,
     ``'1.2.3'`` and integers outside the 32-bit range give NULL.
+
+    Plain integers, the common case, are recognized by one anchored pattern and
+    read by Spark's integer parser; only decimals need the extracting pattern.
     """
     c = F.col(col) if isinstance(col, str) else col
     text = F.trim(c)
     integer_part = F.regexp_extract(text, LEADING_INTEGER_PATTERN, 1)
     return (
-        F.when(text.rlike(INTEGER_PART_PATTERN), integer_part.try_cast("int"))
+        F.when(text.rlike(PLAIN_INTEGER_PATTERN), text.try_cast("int"))
+        .when(text.rlike(INTEGER_PART_PATTERN), integer_part.try_cast("int"))
         .when(text.rlike(FRACTION_ONLY_PATTERN), F.lit(0))
         .otherwise(F.lit(None).cast("int"))
     )

@@ -47,6 +47,29 @@ def rank_categories(counts: DataFrame) -> DataFrame:
     return counts.withColumn("category_index", (F.row_number().over(w) - 1).cast("int"))
 
 
+# Number of ways a large dictionary is replicated so that one very frequent value
+# is spread over that many join tasks instead of one.
+SALT_WAYS = 32
+
+
+def salted_lookup(rows: DataFrame, column: str, dictionary: DataFrame, key: str) -> DataFrame:
+    """Left-join ``rows`` to a dictionary too large to broadcast, skew-safe.
+
+    Each row draws a salt from a hash of its own content; the dictionary is
+    replicated once per salt value, so a value held by a third of all rows is
+    split over ``SALT_WAYS`` tasks. The result is the same as a plain left join.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(SALT_WAYS)).cast("int")
+    salted_rows = rows.withColumn("__salt", salt)
+    salted_dict = dictionary.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_WAYS - 1))))
+    joined = salted_rows.join(
+        salted_dict,
+        (salted_rows[column] == salted_dict[key]) & (salted_rows["__salt"] == salted_dict["__salt"]),
+        "left",
+    )
+    return joined.drop(salted_rows["__salt"]).drop(salted_dict["__salt"]).drop(key)
+
+
 @dataclass
 class CategoryDictionaries:
     """Fitted dictionaries: ``table`` has (column_name, value, row_count, category_index)."""
@@ -81,8 +104,9 @@ class CategoryDictionaries:
                 F.col("value").alias(f"__key_{c}"), F.col("category_index").cast("double").alias(f"__idx_{c}")
             )
             if text_bytes + 16 * entries <= BROADCAST_LIMIT_BYTES:
-                d = F.broadcast(d)
-            out = out.join(d, out[c] == d[f"__key_{c}"], "left").drop(f"__key_{c}")
+                out = out.join(F.broadcast(d), out[c] == d[f"__key_{c}"], "left").drop(f"__key_{c}")
+            else:
+                out = salted_lookup(out, c, d, f"__key_{c}")
             idx = F.col(f"__idx_{c}")
             if on_unseen == "error":
                 idx = F.when(

@@ -18,9 +18,15 @@ from tarmac.scratch import new_scratch_path
 from tarmac.sources.tables import read_table
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records as stored, for jobs that only project or aggregate a few columns
+    and gain nothing from spreading the scan."""
+    return read_table(spark, data_dir, "flight_records")
+
+
 def drop_unusable_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records without the twelve columns unknown at take-off or too sparse."""
-    return C.drop_unusable_columns(raw_flight_records(spark, data_dir))
+    return C.drop_unusable_columns(_records(spark, data_dir))
 
 
 def lenient_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +72,7 @@ def select_target_classification(spark: SparkSession, data_dir: str) -> DataFram
 
 def validate_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which required columns the records carry, and as which type; reads no rows."""
-    return C.schema_report(spark, raw_flight_records(spark, data_dir))
+    return C.schema_report(spark, read_table(spark, data_dir, "flight_records"))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,26 +89,26 @@ def rejected_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered line; revisions (new row_id) are all kept."""
-    return R.dedupe_lines(raw_flight_records(spark, data_dir), S.ROW_ID)
+    return R.dedupe_lines(_records(spark, data_dir), S.ROW_ID)
 
 
 def latest_flight_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's newest delivered version, upserted into a keyed table."""
     table_dir = new_scratch_path(spark, "latest_flights")
-    raw = raw_flight_records(spark, data_dir)
+    raw = _records(spark, data_dir)
     return R.upsert_latest(spark, table_dir, raw, S.FLIGHT_KEY, [S.INGESTED_AT, S.ROW_ID])
 
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each distinct job request before any training scan."""
     requests = read_table(spark, data_dir, "run_requests")
-    files = raw_flight_records(spark, data_dir).select(S.INGEST_FILE)
+    files = _records(spark, data_dir).select(S.INGEST_FILE)
     return V.validate_requests(requests, files, S.MODEL_NAMES)
 
 
 def unknown_code_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier, airport and tail codes of the records that the lookups lack, with row counts."""
-    flights = raw_flight_records(spark, data_dir)
+    flights = _records(spark, data_dir)
     carriers = read_table(spark, data_dir, "carrier_codes").select("Code")
     airports = read_table(spark, data_dir, "airport_codes").select("iata")
     aircraft = read_table(spark, data_dir, "aircraft_registry").select("tailnum")

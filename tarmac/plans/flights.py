@@ -20,7 +20,7 @@ from tarmac.operators import metrics as M
 from tarmac.operators import models as ML
 from tarmac.operators.split import is_training, split_fraction
 from tarmac.plans.features import FeatureModel, build_feature_table
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, spread_small_scan
 
 
 def check_model_name(model_name: str) -> str:
@@ -31,7 +31,13 @@ def check_model_name(model_name: str) -> str:
 
 
 def raw_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flight_records")
+    """The delivered records, spread over the cluster's task slots when stored in few parts.
+
+    The required columns are checked on the schema first, before any row is read.
+    """
+    records = read_table(spark, data_dir, "flight_records")
+    C.require_columns(records)
+    return spread_small_scan(records, S.ROW_ID)
 
 
 def clean_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,15 +157,35 @@ def train_named_model(table: DataFrame, model_name: str, terms: list[str], weigh
     return DelayJobResult(model_name, None, model, scored_test, metrics, preview=preview, cached=[split])
 
 
-def delay_job(spark: SparkSession, data_dir: str, model_name: str, threshold: float = S.FLIGHT_THRESHOLD) -> DelayJobResult:
-    """The whole job: check the name, clean, build the model table on all clean rows,
-    split 70/30 by row hash, train and evaluate."""
+def study_model(clean: DataFrame, model_name: str, threshold: float = S.FLIGHT_THRESHOLD) -> DelayJobResult:
+    """From a clean flight table to a trained, evaluated model.
+
+    Chooses the target for the model, builds the model table with every part
+    fitted on all clean rows, splits 70/30 by row hash, trains and reports.
+    """
     check_model_name(model_name)
-    clean = clean_flight_rows(spark, data_dir)
     target, _ = C.target_for_model(model_name)
+    # Fitting reads the clean rows twice and the baseline once more; parse them once.
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     table, features = model_table(clean, target, threshold)
     result = train_named_model(table, model_name, features.kept)
     result.features = features
-    baseline = baseline_metrics(with_split(clean))
-    result.extra["baseline"] = baseline
+    result.extra["baseline"] = baseline_metrics(with_split(clean))
+    result.cached.append(clean)
     return result
+
+
+def delay_job(spark: SparkSession, data_dir: str, model_name: str, threshold: float = S.FLIGHT_THRESHOLD) -> DelayJobResult:
+    """The whole job over the record table under ``data_dir``: check the name, clean,
+    build the model table on all clean rows, split 70/30 by row hash, train and evaluate."""
+    check_model_name(model_name)
+    return study_model(clean_flight_rows(spark, data_dir), model_name, threshold)
+
+
+def delay_pipeline_csv(spark: SparkSession, csv_path: str, model_name: str, threshold: float = S.FLIGHT_THRESHOLD) -> DelayJobResult:
+    """The whole job over a delivered CSV file (header, inferred types), as the original
+    command line ran it. The model name is checked before the file is read."""
+    from tarmac.sources.csv import read_delivered_csv
+
+    check_model_name(model_name)
+    return study_model(C.clean_flights(read_delivered_csv(spark, csv_path)), model_name, threshold)

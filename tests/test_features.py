@@ -134,3 +134,15 @@ def test_ranges_one_pass(spark):
     df = spark.createDataFrame([(1, 5.0), (3, 5.0)], "a int, b double")
     assert column_ranges(df, ["a", "b"]) == {"a": (1.0, 3.0), "b": (5.0, 5.0)}
     assert [r.a for r in minmax_scale(df, "a").collect()] == [0.0, 1.0]
+
+
+def test_salted_lookup_equals_broadcast_join(spark, small_dir, monkeypatch):
+    from tarmac.operators import indexing
+
+    clean = feature_jobs.clean_flight_rows(spark, small_dir)
+    dictionaries = fit_category_dictionaries(clean, ["Origin", "TailNum"])
+    broadcast = dictionaries.transform(clean, mode="append")
+    monkeypatch.setattr(indexing, "BROADCAST_LIMIT_BYTES", 0)
+    salted = dictionaries.transform(clean, mode="append")
+    assert salted.columns == broadcast.columns
+    assert salted.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(salted).count() == 0

@@ -87,6 +87,13 @@ def test_unknown_model_name_rejected_before_reading():
             check_model_name(bad)
 
 
+def test_csv_pipeline_checks_name_before_reading(spark):
+    from tarmac.plans.flights import delay_pipeline_csv
+
+    with pytest.raises(ValueError, match="unknown model"):
+        delay_pipeline_csv(spark, "/no/such/delivery.csv", "LR")
+
+
 def test_unknown_model_rejected_by_trainer(spark):
     df = spark.createDataFrame([(1, [0.1], 1.0)], "row_id long, features array<double>, label double")
     with pytest.raises(ValueError):

@@ -10,9 +10,10 @@ import pytest
 
 from tarmac.plans import cleaning_jobs, feature_jobs, model_jobs
 from tarmac.plans.reference_sql import reference_sql
+from tarmac.streaming import jobs as stream_jobs
 
 TABLES = ["flight_records", "run_requests", "carrier_codes", "airport_codes", "aircraft_registry"]
-MODULES = [cleaning_jobs, feature_jobs, model_jobs]
+MODULES = [cleaning_jobs, feature_jobs, model_jobs, stream_jobs]
 
 
 def job(name):
@@ -22,22 +23,42 @@ def job(name):
     raise KeyError(name)
 
 
-def normalize(df: pd.DataFrame):
-    def cell(v):
-        if isinstance(v, (list, tuple, np.ndarray)):
-            return tuple(round(float(x), 8) for x in v)
-        if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
-            return None
-        if isinstance(v, (bool, np.bool_)):
-            return bool(v)
-        if isinstance(v, (int, float, np.integer, np.floating)):
-            return round(float(v), 8)
-        if isinstance(v, pd.Timestamp):
-            return v.isoformat()
-        return v
+def cell(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(float(x) for x in v)
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, (bool, np.bool_)):
+        return bool(v)
+    if isinstance(v, (int, float, np.integer, np.floating)):
+        return float(v)
+    if isinstance(v, pd.Timestamp):
+        return v.isoformat()
+    return v
+
+
+def sort_key(row):
+    def part(x):
+        if isinstance(x, float):
+            return (False, f"{x:.6g}")
+        if isinstance(x, tuple):
+            return (False, ",".join(f"{v:.6g}" for v in x))
+        return (x is None, str(x))
+
+    return tuple(part(x) for x in row)
 
+
+def close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def normalize(df: pd.DataFrame):
     rows = [tuple(cell(v) for v in row) for row in df.astype(object).itertuples(index=False)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=sort_key)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -56,4 +77,7 @@ def test_job_matches_reference(spark, duck, name):
     want = con.execute(reference_sql()[name]).df()
     got = job(name)(spark, folder).toPandas()
     assert list(got.columns) == list(want.columns)
-    assert normalize(got) == normalize(want)
+    got_rows, want_rows = normalize(got), normalize(want)
+    assert len(got_rows) == len(want_rows)
+    bad = [(g, w) for g, w in zip(got_rows, want_rows) if not (len(g) == len(w) and all(close(x, y) for x, y in zip(g, w)))]
+    assert not bad, bad[:3]
