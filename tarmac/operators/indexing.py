@@ -5,8 +5,10 @@ a larger row count, plus those with an equal count that sort before it in binary
 (code point) order; the most frequent value gets 0. Counting is one scan for all
 columns at once: the columns are unpivoted to (column_name, value) pairs and
 counted with a partial aggregation before the shuffle, so a value holding a third
-of all rows costs no more than any other. The dictionaries are then checkpointed
-to the shared folder (no lineage back to the scan) and joined back to the rows.
+of all rows costs no more than any other. Ranking is distributed as well, so a
+column with very many distinct values never lands in one task. The dictionaries
+are then checkpointed to the shared folder (no lineage back to the scan) and
+joined back to the rows.
 """
 
 from __future__ import annotations
@@ -40,11 +42,23 @@ def category_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 def rank_categories(counts: DataFrame) -> DataFrame:
     """Add ``category_index`` (int): rank by count descending, then value ascending.
 
-    The window is per column, over that column's distinct values only, so its
-    size is bounded by the column's cardinality, not by the row count.
+    The ranking is distributed, so no column's dictionary has to fit in one task
+    however many distinct values it holds: the (column, count, value) rows are
+    range partitioned in rank order, each range numbers its own rows, and each
+    range is offset by the row counts of the lower ranges of the same column
+    (one small row per range and column).
     """
-    w = Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc("value"))
-    return counts.withColumn("category_index", (F.row_number().over(w) - 1).cast("int"))
+    order = [F.col("column_name"), F.desc("row_count"), F.asc("value")]
+    ranged = counts.repartitionByRange(*order).withColumn("__range", F.spark_partition_id())
+    within = Window.partitionBy("__range", "column_name").orderBy(F.desc("row_count"), F.asc("value"))
+    local = ranged.withColumn("__local", F.row_number().over(within) - 1)
+    sizes = ranged.groupBy("__range", "column_name").agg(F.count(F.lit(1)).alias("__n"))
+    lower = Window.partitionBy("column_name").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__range", "column_name", F.coalesce(F.sum("__n").over(lower), F.lit(0)).alias("__offset"))
+    return (
+        local.join(F.broadcast(offsets), ["__range", "column_name"])
+        .select("column_name", "value", "row_count", (F.col("__offset") + F.col("__local")).cast("int").alias("category_index"))
+    )
 
 
 # Number of ways a large dictionary is replicated so that one very frequent value

@@ -18,7 +18,7 @@ from tarmac.operators.models import LinearDelayModel
 from tarmac.operators.split import is_training
 from tarmac.plans.features import FeatureModel
 from tarmac.plans.flights import targeted
-from tarmac.storage import committed_versions, version_path
+from tarmac.storage import exists
 
 
 def append_to_table(stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -60,17 +60,19 @@ def holdout_state_stream(records: DataFrame, features: FeatureModel, model: Line
 
 
 def snapshot_state(stream: DataFrame, snapshot_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Write the full aggregation state after every micro-batch as version ``v<batch+1>``.
+    """Write the state rows changed by each micro-batch to ``<snapshot_dir>/batch=<id>``.
 
-    A micro-batch replayed after a failure rewrites the same version, so the
-    newest committed version always matches the checkpointed state.
+    Update mode emits only the scores a batch touched, with their running totals,
+    so each write is proportional to the batch, not to the whole state. A batch
+    replayed after a failure overwrites its own folder, so replays never double
+    count; the newest row per score is the current state.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(snapshot_dir, batch_id + 1))
+        batch.write.mode("overwrite").parquet(f"{snapshot_dir}/batch={batch_id}")
 
     return (
-        stream.writeStream.outputMode("complete")
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write)
         .trigger(availableNow=True)
@@ -78,12 +80,23 @@ def snapshot_state(stream: DataFrame, snapshot_dir: str, checkpoint_dir: str) ->
     )
 
 
+def current_state(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The newest row per score across all written batches (partial aggregation).
+
+    ``batch`` comes from the folder names.
+    """
+    deltas = spark.read.parquet(snapshot_dir)
+    latest = F.max(F.struct("batch", "positives", "negatives", "squared_error")).alias("s")
+    return deltas.groupBy("predicted_delay").agg(latest).select(
+        "predicted_delay", "s.positives", "s.negatives", "s.squared_error"
+    )
+
+
 def metrics_from_state(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """(test_rows, test_rmse, roc_auc) from the newest state snapshot."""
-    versions = committed_versions(spark, snapshot_dir)
-    if not versions:
+    """(test_rows, test_rmse, roc_auc) from the current running state."""
+    if not exists(spark, snapshot_dir):
         return spark.createDataFrame([(0, None, None)], "test_rows bigint, test_rmse double, roc_auc double")
-    state = spark.read.parquet(version_path(snapshot_dir, versions[-1]))
+    state = current_state(spark, snapshot_dir).persist()
     totals = state.agg(
         F.sum("positives").alias("p"), F.sum("negatives").alias("n"), F.sum("squared_error").alias("sse")
     ).first()
@@ -95,5 +108,6 @@ def metrics_from_state(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         F.col("negatives").cast("double").alias("neg"),
     )
     auc = M.auc_from_counts(counts)
+    state.unpersist()
     rmse = (totals["sse"] / rows) ** 0.5 if rows else None
     return spark.createDataFrame([(rows, rmse, auc if rows else None)], "test_rows bigint, test_rmse double, roc_auc double")

@@ -146,3 +146,20 @@ def test_salted_lookup_equals_broadcast_join(spark, small_dir, monkeypatch):
     salted = dictionaries.transform(clean, mode="append")
     assert salted.columns == broadcast.columns
     assert salted.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(salted).count() == 0
+
+
+def test_distributed_rank_matches_sorted_order(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [(f"c{j}", f"v{rng.randint(0, 700)}") for j in range(3) for _ in range(4000)]
+    df = spark.createDataFrame(rows, "column_name string, value string")
+    from tarmac.operators.indexing import rank_categories
+
+    counts = df.groupBy("column_name", "value").count().withColumnRenamed("count", "row_count")
+    got = {(r.column_name, r.value): r.category_index for r in rank_categories(counts).collect()}
+    want = {}
+    for col, g in counts.toPandas().groupby("column_name"):
+        ordered = sorted(zip(g.row_count, g.value), key=lambda t: (-t[0], t[1]))
+        want.update({(col, v): i for i, (_, v) in enumerate(ordered)})
+    assert got == want
