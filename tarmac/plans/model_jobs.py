@@ -8,6 +8,7 @@ side only.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +29,38 @@ from tarmac.plans.flights import (
 PATH_PENALTIES = [0.0, 0.1, 0.8, 2.0, 10.0]
 
 
-def _split_table(spark: SparkSession, data_dir: str, target: str = S.ARR_DELAY) -> tuple[DataFrame, FeatureModel]:
-    table, fm = model_table(clean_flight_rows(spark, data_dir), target)
-    return with_split(table), fm
+class _Cache:
+    """DataFrames persisted for the passes of one report, released when it is done."""
 
+    def __init__(self):
+        self.frames = []
 
-def _ridge(spark: SparkSession, data_dir: str):
-    split, fm = _split_table(spark, data_dir)
+    def keep(self, df: DataFrame) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.frames.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self.frames:
+            df.unpersist()
+        self.frames = []
+
+
+def _split_table(
+    spark: SparkSession, data_dir: str, target: str = S.ARR_DELAY, cache: _Cache | None = None
+) -> tuple[DataFrame, FeatureModel]:
+    clean = clean_flight_rows(spark, data_dir)
+    if cache is not None:
+        clean = cache.keep(clean)
+    table, fm = model_table(clean, target)
+    split = with_split(table)
+    if cache is not None:
+        split = cache.keep(split)
+    return split, fm
+
+
+def _ridge(spark: SparkSession, data_dir: str, cache: _Cache | None = None):
+    split, fm = _split_table(spark, data_dir, cache=cache)
     model = ML.fit_ridge(split.where("is_training"), fm.kept)
     return split, fm, model
 
@@ -47,20 +73,26 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights and intercept of the ridge delay model (penalty 0.8)."""
-    _, _, model = _ridge(spark, data_dir)
+    cache = _Cache()
+    _, _, model = _ridge(spark, data_dir, cache)
+    cache.release()
     return spark.createDataFrame(model.coefficient_rows(), "term string, value double")
 
 
 def ridge_regression_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ridge model found by L-BFGS instead of a direct solve."""
-    split, fm = _split_table(spark, data_dir)
+    cache = _Cache()
+    split, fm = _split_table(spark, data_dir, cache=cache)
     model = ML.fit_ridge_iterative(split.where("is_training"), fm.kept)
+    cache.release()
     return spark.createDataFrame(model.coefficient_rows(), "term string, value double")
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights with their place in the feature vector, and the intercept."""
-    _, _, model = _ridge(spark, data_dir)
+    cache = _Cache()
+    _, _, model = _ridge(spark, data_dir, cache)
+    cache.release()
     rows = [(i, t, w) for i, (t, w) in enumerate(zip(model.terms, model.weights))]
     rows.append((None, "intercept", model.intercept))
     return spark.createDataFrame(rows, "position int, term string, weight double")
@@ -68,13 +100,16 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, RMSE and R² of the ridge model on its own training rows."""
-    split, _, model = _ridge(spark, data_dir)
+    cache = _Cache()
+    split, _, model = _ridge(spark, data_dir, cache)
     train = split.where("is_training").select("label", model.prediction().alias("prediction"))
-    return train.agg(
+    row = train.agg(
         F.count(F.lit(1)).alias("training_rows"),
         M.rmse().alias("training_rmse"),
         M.r2().alias("training_r2"),
-    )
+    ).first()
+    cache.release()
+    return spark.createDataFrame([tuple(row)], "training_rows bigint, training_rmse double, training_r2 double")
 
 
 def linear_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +134,14 @@ def score_all_flights_lr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _auc_report(spark: SparkSession, data_dir: str, num_bins: int) -> DataFrame:
-    split, _, model = _ridge(spark, data_dir)
-    scored = split.where("NOT is_training").select("label", model.prediction().alias("prediction")).cache()
+    cache = _Cache()
+    split, _, model = _ridge(spark, data_dir, cache)
+    scored = cache.keep(split.where("NOT is_training").select("label", model.prediction().alias("prediction")))
     counts = scored.agg(
         F.count(F.lit(1)).alias("test_rows"), F.count_if(M.positive()).alias("positives")
     ).first()
     auc = M.roc_auc(scored, num_bins=num_bins)
-    scored.unpersist()
+    cache.release()
     return spark.createDataFrame(
         [(counts["test_rows"], counts["positives"], auc)], "test_rows bigint, positives bigint, roc_auc double"
     )
@@ -128,9 +164,11 @@ def ridge_regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregation grouped by side; each penalty is then a k-by-k solve, and test
     error follows from the test moments without scoring the rows again.
     """
-    split, fm = _split_table(spark, data_dir)
+    cache = _Cache()
+    split, fm = _split_table(spark, data_dir, cache=cache)
     k = len(fm.kept)
     rows = {r["is_training"]: r for r in split.groupBy("is_training").agg(*ML.moment_aggregates(k)).collect()}
+    cache.release()
     train = ML.Moments.from_row(rows[True], k)
     test = ML.Moments.from_row(rows[False], k) if False in rows else None
     out = []
