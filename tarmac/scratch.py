@@ -8,7 +8,6 @@ chosen when the session has none, as in single-machine tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,12 +33,3 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tarmac/{name}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by Python file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
