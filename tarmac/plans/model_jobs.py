@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from tarmac import schema as S
 from tarmac.operators import metrics as M
 from tarmac.operators import models as ML
-from tarmac.plans.features import FeatureModel
+from tarmac.plans.features import FeatureModel, fit_feature_model
 from tarmac.plans.flights import (
     baseline_metrics,
     check_model_name,
     clean_flight_rows,
     delay_job,
     model_table,
+    targeted,
     train_named_model as train_named,
     with_split,
 )
@@ -319,3 +320,34 @@ def delay_job_rfc(spark: SparkSession, data_dir: str) -> DataFrame:
         [(m["test_rows"], baseline["majority_share"], m["accuracy"])],
         "test_rows bigint, majority_share double, accuracy double",
     )
+
+
+def holdout_error_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out error of the linear delay model per carrier code, to see where it is weakest.
+
+    One row per carrier among the test rows: test_rows, test_rmse, mean_error (mean of
+    label minus prediction, the model's bias for that carrier) and late_share (share of
+    test rows arriving late). The grouping has a partial step, so a carrier holding a
+    large share of the flights is combined inside each task before the shuffle.
+    """
+    cache = _Cache()
+    clean = cache.keep(clean_flight_rows(spark, data_dir))
+    table = targeted(clean, S.ARR_DELAY)
+    features = fit_feature_model(table, S.FLIGHT_THRESHOLD)
+    rows = with_split(features.transform(table.withColumn("carrier", F.col("UniqueCarrier")), extra=["carrier"]))
+    rows = cache.keep(rows)
+    model = ML.fit_ridge(rows.where("is_training"), features.kept)
+    test = rows.where("NOT is_training").select(
+        "carrier", F.col("label").cast("double").alias("label"), model.prediction().alias("prediction")
+    )
+    report = test.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        M.rmse().alias("test_rmse"),
+        F.avg(F.col("label") - F.col("prediction")).alias("mean_error"),
+        F.avg((F.col("label") > 0).cast("double")).alias("late_share"),
+    )
+    out = report.collect()
+    cache.release()
+    return spark.createDataFrame(
+        [tuple(r) for r in out], "carrier string, test_rows bigint, test_rmse double, mean_error double, late_share double"
+    )
