@@ -7,7 +7,7 @@ instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.storage import committed_versions, version_path
@@ -55,3 +55,32 @@ def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     return spark.read.parquet(version_path(table_dir, versions[-1]))
+
+
+def revision_drift(df: DataFrame, key: list[str], value: Column, order: list[str], period: Column) -> DataFrame:
+    """How revisions change ``value``: per ``period`` of each flight's newest delivery,
+    the flights delivered more than once, how many changed ``value`` between their
+    first and newest delivery, and the mean absolute change.
+
+    Exact repeats (same ``order`` tuple) are not revisions. Two aggregations, each
+    with a partial step before its shuffle.
+    """
+    versions = df.select(*key, F.struct(*[F.col(c) for c in order]).alias("__order"), value.alias("__value"))
+    per_flight = versions.groupBy(*key).agg(
+        F.count_distinct("__order").alias("__versions"),
+        F.min(F.struct("__order", "__value")).alias("__first"),
+        F.max(F.struct("__order", "__value")).alias("__last"),
+    ).where(F.col("__versions") > 1)
+    newest = per_flight.select(
+        "__versions",
+        F.col("__first.__value").alias("__old"),
+        F.col("__last.__value").alias("__new"),
+        period.alias("period"),
+    )
+    changed = ~F.col("__old").eqNullSafe(F.col("__new"))
+    return newest.groupBy("period").agg(
+        F.count(F.lit(1)).alias("revised_flights"),
+        F.sum(F.col("__versions") - 1).alias("revisions"),
+        F.count_if(changed).alias("changed_flights"),
+        F.avg(F.abs(F.col("__new") - F.col("__old"))).alias("mean_abs_change"),
+    )

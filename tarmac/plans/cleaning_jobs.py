@@ -117,3 +117,15 @@ def unknown_code_references(spark: SparkSession, data_dir: str) -> DataFrame:
         {"carrier": "UniqueCarrier", "origin": "Origin", "dest": "Dest", "tail": "TailNum"},
         {"carrier": carriers, "origin": airports, "dest": airports, "tail": aircraft},
     )
+
+
+def revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of the newest delivery: flights delivered again, how many of them
+    changed their arrival delay, and by how much on average."""
+    from tarmac.functions.casts import lenient_int
+
+    raw = _records(spark, data_dir)
+    # Months of delivery in UTC, whatever the session's time zone.
+    newest = F.to_utc_timestamp(F.col(f"__last.__order.{S.INGESTED_AT}"), spark.conf.get("spark.sql.session.timeZone"))
+    period = F.date_format(newest, "yyyy-MM")
+    return R.revision_drift(raw, S.FLIGHT_KEY, lenient_int(S.ARR_DELAY), [S.INGESTED_AT, S.ROW_ID], period)
