@@ -1,4 +1,4 @@
--- DuckDB reference for the query of the same name; tables are views under their own names.
+-- DuckDB statement of what the job of the same name returns; tables are views under their own names.
 WITH parsed AS (
   SELECT row_id, ingest_file,
     CASE WHEN regexp_matches(trim(Month), '^[+-]?[0-9]+([.][0-9]*)?$')

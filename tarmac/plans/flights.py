@@ -183,8 +183,9 @@ def delay_job(spark: SparkSession, data_dir: str, model_name: str, threshold: fl
 
 
 def delay_pipeline_csv(spark: SparkSession, csv_path: str, model_name: str, threshold: float = S.FLIGHT_THRESHOLD) -> DelayJobResult:
-    """The whole job over a delivered CSV file (header, inferred types), as the original
-    command line ran it. The model name is checked before the file is read."""
+    """The whole job over a delivered CSV file (header, inferred types).
+
+    The model name is checked before the file is read."""
     from tarmac.sources.csv import read_delivered_csv
 
     check_model_name(model_name)

@@ -1,4 +1,4 @@
--- DuckDB reference for the query of the same name; tables are views under their own names.
+-- DuckDB statement of what the job of the same name returns; tables are views under their own names.
 WITH v AS (
   SELECT Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin, ingested_at, row_id,
     CASE WHEN regexp_matches(trim(ArrDelay), '^[+-]?[0-9]+([.][0-9]*)?$')

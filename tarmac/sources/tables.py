@@ -35,7 +35,7 @@ def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(slots, key).checkpoint(eager=True)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Read a table as a stream of its Parquet files (new files become new micro-batches).
 
     The schema is taken from the files already present, so the stream does not

@@ -1,4 +1,4 @@
-"""Each job with a reference statement returns the same rows as DuckDB does."""
+"""Each job whose result is stated in SQL returns the same rows as DuckDB does."""
 
 import math
 import os
@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tarmac.plans import cleaning_jobs, feature_jobs, model_jobs
-from tarmac.plans.reference_sql import reference_sql
+from tarmac.plans.expected_sql import expected_sql
 from tarmac.streaming import jobs as stream_jobs
 
 TABLES = ["flight_records", "run_requests", "carrier_codes", "airport_codes", "aircraft_registry"]
@@ -71,10 +71,10 @@ def duck(request, data_root):
     return folder, con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference(spark, duck, name):
+@pytest.mark.parametrize("name", sorted(expected_sql()))
+def test_job_matches_expected_sql(spark, duck, name):
     folder, con = duck
-    want = con.execute(reference_sql()[name]).df()
+    want = con.execute(expected_sql()[name]).df()
     got = job(name)(spark, folder).toPandas()
     assert list(got.columns) == list(want.columns)
     got_rows, want_rows = normalize(got), normalize(want)
