@@ -15,7 +15,7 @@ from tarmac.operators import revisions as R
 from tarmac.operators import validation as V
 from tarmac.plans.flights import raw_flight_records, targeted
 from tarmac.scratch import new_scratch_path
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, spread_small_scan
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def drop_unusable_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lenient_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_id, the twelve number columns parsed leniently, and the five text columns."""
-    parsed = C.lenient_cast(raw_flight_records(spark, data_dir))
+    parsed = C.lenient_cast(raw_flight_records(spark, data_dir, [S.ROW_ID, *S.REQUIRED_COLUMNS]))
     return parsed.select(S.ROW_ID, *S.INTEGER_COLUMNS, *S.TEXT_COLUMNS)
 
 
@@ -57,7 +57,7 @@ def order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cleaning job in one narrow stage."""
-    return C.clean_flights(raw_flight_records(spark, data_dir))
+    return C.clean_flights(raw_flight_records(spark, data_dir, [S.ROW_ID, *S.REQUIRED_COLUMNS]))
 
 
 def select_target_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,25 +77,25 @@ def validate_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each cleaning step per delivery file, plus the total."""
-    return C.cleaning_funnel(raw_flight_records(spark, data_dir))
+    return C.cleaning_funnel(raw_flight_records(spark, data_dir, [S.ROW_ID, *S.REQUIRED_COLUMNS, S.INGEST_FILE]))
 
 
 def rejected_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows cleaning removes with their first reason, written to a quarantine table."""
     path = new_scratch_path(spark, "quarantine")
-    C.rejected_rows(raw_flight_records(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    C.rejected_rows(raw_flight_records(spark, data_dir, [S.ROW_ID, *S.REQUIRED_COLUMNS, S.INGEST_FILE])).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def dedupe_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered line; revisions (new row_id) are all kept."""
-    return R.dedupe_lines(_records(spark, data_dir), S.ROW_ID)
+    return R.dedupe_lines(spread_small_scan(_records(spark, data_dir), S.ROW_ID), S.ROW_ID)
 
 
 def latest_flight_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's newest delivered version, upserted into a keyed table."""
     table_dir = new_scratch_path(spark, "latest_flights")
-    raw = _records(spark, data_dir)
+    raw = spread_small_scan(_records(spark, data_dir), S.ROW_ID)
     return R.upsert_latest(spark, table_dir, raw, S.FLIGHT_KEY, [S.INGESTED_AT, S.ROW_ID])
 
 

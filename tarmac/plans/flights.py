@@ -30,18 +30,22 @@ def check_model_name(model_name: str) -> str:
     return model_name
 
 
-def raw_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered records, spread over the cluster's task slots when stored in few parts.
+def raw_flight_records(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The delivered records (or only ``columns`` of them), spread over the cluster's task
+    slots when stored in few parts.
 
     The required columns are checked on the schema first, before any row is read.
     """
     records = read_table(spark, data_dir, "flight_records")
     C.require_columns(records)
+    if columns is not None:
+        records = records.select(*columns)
     return spread_small_scan(records, S.ROW_ID)
 
 
 def clean_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.clean_flights(raw_flight_records(spark, data_dir))
+    """The clean flight table; only the columns cleaning uses are read."""
+    return C.clean_flights(raw_flight_records(spark, data_dir, [S.ROW_ID, *S.REQUIRED_COLUMNS]))
 
 
 def targeted(clean: DataFrame, target: str) -> DataFrame:
