@@ -67,6 +67,34 @@ def auc_from_counts(counts: DataFrame) -> float:
     return float(row["num"] / (p * n))
 
 
+def auc_by_group(counts: DataFrame, group: str) -> DataFrame:
+    """Exact ROC area per group from (group, score, pos, neg) rows.
+
+    Same method as :func:`auc_from_counts`, with the group leading the range
+    partition: every range numbers its own rows per group and is offset by the
+    negatives of the lower ranges of that group, so a group holding most rows is
+    still spread over many tasks. Returns (group, positives, negatives, roc_auc),
+    with 1.0 for a group without negatives and 0.0 for one without positives.
+    """
+    ranged = counts.repartitionByRange(group, "score").withColumn("pid", F.spark_partition_id())
+    before = Window.partitionBy("pid", group).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("below", F.coalesce(F.sum("neg").over(before), F.lit(0.0)))
+    totals = ranged.groupBy("pid", group).agg(F.sum("neg").alias("range_neg"))
+    lower = Window.partitionBy(group).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("pid", group, F.coalesce(F.sum("range_neg").over(lower), F.lit(0.0)).alias("offset"))
+    sums = local.join(F.broadcast(offsets), ["pid", group]).groupBy(group).agg(
+        F.sum(F.col("pos") * (F.col("offset") + F.col("below") + F.col("neg") / 2.0)).alias("num"),
+        F.sum("pos").alias("positives"),
+        F.sum("neg").alias("negatives"),
+    )
+    auc = (
+        F.when(F.col("positives") == 0, F.lit(0.0))
+        .when(F.col("negatives") == 0, F.lit(1.0))
+        .otherwise(F.col("num") / (F.col("positives") * F.col("negatives")))
+    )
+    return sums.select(group, "positives", "negatives", auc.alias("roc_auc"))
+
+
 def score_bins(df: DataFrame, score: str, num_bins: int) -> DataFrame:
     """``df`` with ``score`` replaced by the index of its bin among at most ``num_bins``
     bins of consecutive scores, cut at approximate quantiles (one aggregation)."""

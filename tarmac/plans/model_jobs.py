@@ -351,3 +351,33 @@ def holdout_error_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [tuple(r) for r in out], "carrier string, test_rows bigint, test_rmse double, mean_error double, late_share double"
     )
+
+
+def holdout_error_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE and ROC area of the linear delay model per origin airport.
+
+    The ROC area of each airport uses every distinct predicted score of its test
+    rows; scores are range partitioned with the airport leading, so a hub holding
+    a large share of the flights is spread over many tasks.
+    """
+    cache = _Cache()
+    clean = cache.keep(clean_flight_rows(spark, data_dir))
+    table = targeted(clean, S.ARR_DELAY)
+    features = fit_feature_model(table, S.FLIGHT_THRESHOLD)
+    rows = with_split(features.transform(table.withColumn("origin", F.col("Origin")), extra=["origin"]))
+    rows = cache.keep(rows)
+    model = ML.fit_ridge(rows.where("is_training"), features.kept)
+    test = rows.where("NOT is_training").select(
+        "origin", F.col("label").cast("double").alias("label"), model.prediction().alias("prediction")
+    )
+    errors = test.groupBy("origin").agg(F.count(F.lit(1)).alias("test_rows"), M.rmse().alias("test_rmse"))
+    counts = test.groupBy("origin", F.col("prediction").alias("score")).agg(
+        F.sum(M.positive().cast("double")).alias("pos"), F.sum((~M.positive()).cast("double")).alias("neg")
+    )
+    auc = M.auc_by_group(counts, "origin").select("origin", "roc_auc")
+    out = errors.join(auc, "origin").collect()
+    cache.release()
+    return spark.createDataFrame(
+        [(r["origin"], r["test_rows"], r["test_rmse"], r["roc_auc"]) for r in out],
+        "origin string, test_rows bigint, test_rmse double, roc_auc double",
+    )

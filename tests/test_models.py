@@ -36,6 +36,24 @@ def test_auc_matches_pair_count(spark):
     assert M.roc_auc(df, num_bins=20) == pytest.approx(brute, abs=0.05)
 
 
+def test_grouped_auc_matches_pair_count(spark):
+    rng = np.random.default_rng(9)
+    groups = rng.choice(["hub", "a", "b", "c"], p=[0.6, 0.2, 0.15, 0.05], size=600)
+    y = rng.integers(-10, 20, size=600)
+    s = np.round(y + rng.normal(scale=8, size=600))
+    df = spark.createDataFrame(
+        [(str(g), int(a), float(b)) for g, a, b in zip(groups, y, s)], "g string, label int, prediction double"
+    )
+    counts = df.groupBy("g", F.col("prediction").alias("score")).agg(
+        F.sum(M.positive().cast("double")).alias("pos"), F.sum((~M.positive()).cast("double")).alias("neg")
+    )
+    got = {r.g: r.roc_auc for r in M.auc_by_group(counts.repartition(7), "g").collect()}
+    for g in set(groups):
+        p, n = s[(groups == g) & (y > 0.5)], s[(groups == g) & (y <= 0.5)]
+        brute = ((p[:, None] > n[None, :]).sum() + 0.5 * (p[:, None] == n[None, :]).sum()) / (len(p) * len(n))
+        assert got[g] == pytest.approx(brute, abs=1e-12)
+
+
 def test_split_is_disjoint_complete_and_stable(spark):
     df = spark.range(5000).withColumnRenamed("id", "row_id")
     train, test = train_test_split(df)
