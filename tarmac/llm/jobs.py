@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import fertility, language, personal_data, ranking
+from tarmac.llm import decontamination, fertility, language, personal_data, ranking, toxicity
 from tarmac.llm.samples import remainder
 from tarmac.sources.tables import read_table
 
@@ -39,3 +39,17 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts, digest and positions."""
     return personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of three quarters of the ids."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    held_out = remainder(F.col("doc_id"), 4) == 2
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies of benchmark items in the documents, exact or edited."""
+    docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return decontamination.find_test_items(docs, benchmark)

@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1_500_000
 SPACES = b" \t\n\x0b\x0c\r"
 
+_BYTE = np.arange(256)
+#: Byte values of ASCII letters and digits and of all characters beyond ASCII.
+LETTERS = (_BYTE >= 128) | ((_BYTE | 32) >= 97) & ((_BYTE | 32) <= 122) | (_BYTE >= 48) & (_BYTE <= 57)
 _IS_SPACE = np.isin(np.arange(256), np.frombuffer(SPACES, np.uint8))
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -89,8 +92,11 @@ def per_text_sum(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64)
     return np.diff(total[bounds])
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Hash the words of one slice of texts. Null texts have no words."""
+def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _IS_SPACE) -> Words:
+    """Hash the words of one slice of texts. Null texts have no words.
+
+    ``lower`` reads A-Z as a-z; ``between`` tells for each byte value whether it parts words.
+    """
     if texts.null_count:
         texts = pc.fill_null(texts, "")
     texts = texts.cast(pa.large_string())
@@ -102,7 +108,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     if lower:
         raw = _LOWER[raw]
     word = np.zeros(len(raw) + 2, bool)
-    word[1:-1] = ~_IS_SPACE[raw]
+    word[1:-1] = ~between[raw]
     begins, ends = word[1:-1] & ~word[:-2], word[1:-1] & ~word[2:]
     edges = offsets[(offsets > 0) & (offsets < len(raw))]  # a word never crosses into the next text
     begins[edges] = word[1:-1][edges]
