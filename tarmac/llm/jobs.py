@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, fertility, language, personal_data, ranking, toxicity
+from tarmac.llm import decontamination, fertility, language, mixture, personal_data, ranking, toxicity
 from tarmac.llm.samples import remainder
 from tarmac.sources.tables import read_table
 
@@ -53,3 +53,9 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies of benchmark items in the documents, exact or edited."""
     docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     return decontamination.find_test_items(docs, benchmark)
+
+
+def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents sampled so that sources, languages and topics get evened-out shares of the tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    return mixture.sample_mixture(docs).select("doc_id", "source", "lang", "mixture.*")

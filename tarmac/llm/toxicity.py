@@ -1,8 +1,8 @@
 """Toxicity by a small bidirectional gated recurrent network, trained and run in numpy.
 
 A text is read as overlapping windows of ``WINDOW`` words. A word's input is the vector of its
-hashed spelling plus the mean vector of its three-character pieces, so that unseen forms of a
-known word still carry its meaning. Attention pools the states of both directions into one
+hashed spelling plus the mean vector of its characters in context (each with its neighbours,
+and each with all before it), so that an unseen form of a known word still carries its meaning. Attention pools the states of both directions into one
 score per window, and a text is as toxic as its most toxic window.
 
 Labels exist for whole texts only. Training therefore repeats two steps: score all windows,
@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.samples import labelled_documents
-from tarmac.llm.words import LETTERS, Words, slices, split_words
+from tarmac.llm.words import LETTERS, Words, hash_spans, slices, split_words
 
 TRAIN_PER_CLASS = 1_000
 WINDOW, STRIDE = 32, 16
 STATE, INPUT = 16, 16
-WORD_ROWS, PIECE_ROWS = 2**14, 2**13
-EPOCHS, BATCH, RATE = 8, 96, 6e-3
+WORD_ROWS, PIECE_ROWS = 2**13, 2**15
+EPOCHS, BATCH, RATE = 10, 96, 6e-3
 CUT = 0.3
 BLOCK = 2_048  # windows run at once
 
@@ -48,7 +48,9 @@ class Inputs:
         raw = np.append(words.raw, 0).astype(np.int64)
         before = np.where(within > 0, raw[place - 1], 0)
         after = np.where(within + 1 < np.repeat(size, size), raw[place + 1 if len(place) else place], 0)
-        self.pieces = ((before * 65_537 + raw[place] * 257 + after) * 2_654_435_761 >> 12) % PIECE_ROWS
+        around = (before * 65_537 + raw[place] * 257 + after) * 2_654_435_761 >> 12
+        opening = hash_spans(words.raw, np.repeat(first, size), place + 1) >> np.uint64(20)
+        self.pieces = np.stack([around, opening.astype(np.int64)], 1) % PIECE_ROWS
         self.size = size
         count = words.counts()
         n_windows = np.where(count > 0, 1 + np.maximum(0, -(-(count - WINDOW) // STRIDE)), 0)
@@ -94,7 +96,7 @@ class Network:
         if not len(used):
             return np.zeros((0, INPUT), np.float32)
         pieces, begin = inputs.pieces_of(used)
-        total = np.add.reduceat(self.w["piece"][pieces], begin, axis=0)
+        total = np.add.reduceat(self.w["piece"][pieces[:, 0]] + self.w["piece"][pieces[:, 1]], begin, axis=0)
         return self.w["word"][inputs.row[used]] + total / inputs.size[used, None].astype(np.float32)
 
     def _direction(self, side: str, x: np.ndarray, mask: np.ndarray, trace: list | None = None) -> np.ndarray:
@@ -181,7 +183,9 @@ class Network:
         grad["word"], grad["piece"] = np.zeros_like(self.w["word"]), np.zeros_like(self.w["piece"])
         np.add.at(grad["word"], inputs.row[used], d_used)
         size = inputs.size[used]
-        np.add.at(grad["piece"], inputs.pieces_of(used)[0], np.repeat(d_used / size[:, None].astype(np.float32), size, axis=0))
+        d_pieces = np.repeat(d_used / size[:, None].astype(np.float32), size, axis=0)
+        for pieces in inputs.pieces_of(used)[0].T:
+            np.add.at(grad["piece"], pieces, d_pieces)
         return grad
 
 

@@ -54,6 +54,14 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def hash_spans(raw: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the byte runs ``raw[first:last]``."""
+    up, down = _POWERS.get(len(raw) + 1)
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
+    return mix((total[last] - total[first]) * down[first])
+
+
 @dataclass
 class Words:
     """Words of consecutive texts; ``bounds[i]:bounds[i + 1]`` are those of text ``i``."""
@@ -114,11 +122,7 @@ def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _IS_
     begins[edges] = word[1:-1][edges]
     ends[edges - 1] = word[1:-1][edges - 1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _POWERS.get(len(raw) + 1)
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
-    hashes = mix((total[last] - total[first]) * down[first])
-    return Words(raw, offsets, first, last, hashes, np.searchsorted(first, offsets))
+    return Words(raw, offsets, first, last, hash_spans(raw, first, last), np.searchsorted(first, offsets))
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
