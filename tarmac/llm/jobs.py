@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, fertility, language, mixture, personal_data, ranking, toxicity
+from tarmac.llm import decontamination, fertility, jaccard_join, language, mixture, personal_data, ranking, toxicity
 from tarmac.llm.samples import remainder
 from tarmac.sources.tables import read_table
 
@@ -59,3 +59,8 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents sampled so that sources, languages and topics get evened-out shares of the tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     return mixture.sample_mixture(docs).select("doc_id", "source", "lang", "mixture.*")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.8 or more of their word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
