@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, fertility, jaccard_join, language, mixture, personal_data, ranking, toxicity
+from tarmac.llm import decontamination, fertility, jaccard_join, language, line_dedup, mixture, personal_data, ranking, toxicity
 from tarmac.llm.samples import remainder
 from tarmac.sources.tables import read_table
 
@@ -64,3 +64,12 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.8 or more of their word shingles."""
     return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many lines have a word and which of them repeat an earlier line of the corpus."""
+    docs = read_table(spark, data_dir, "documents").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    found = line_dedup.repeated_lines(docs)
+    lines = docs.select("doc_id", "row_key").join(found, "row_key", "left")
+    none = F.array().cast("array<int>")
+    return lines.select("doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("repeated", none).alias("repeated"))
