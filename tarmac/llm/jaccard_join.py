@@ -11,7 +11,8 @@ such partner, so the join skips them in stages, none of which can lose a link:
    hold equal blocks, and all blocks that differ are skipped unread.
 3. Sets of one list are compared with one pivot of it. What is linked to the same pivot is in
    one component, and comparisons inside a component are skipped: their answer follows from the
-   pivot's. Only sets that no pivot has brought together are compared with each other.
+   pivot's. Only sets that no pivot has brought together are compared with each other, unless
+   their sketches (the parity of their shingles in ``SKETCH_BITS`` bins) already differ too much.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
@@ -29,6 +30,7 @@ from tarmac.llm.words import Words, mix, per_text_sum, slices, split_words
 
 SHINGLE_WORDS = 5
 PIVOT_ROUNDS = 3
+SKETCH_BITS = 1024
 TOKEN_CLASSES = 12  # size classes of small sets, whose lists hold single shingles
 
 
@@ -166,6 +168,19 @@ def block_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether each bin has an odd number of shingles, as bits. Two sets' sketches differ in no
+    more bits than the sets do in shingles."""
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link() -> Column:
+    """Whether two sketched sets differ in few enough bits: linked ones in a ninth of both sizes at most."""
+    differ = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_BITS // 64))
+    return 9 * differ <= F.col("size") + F.col("other_size")
+
+
 def _candidate_sets(docs: DataFrame, summaries: DataFrame) -> DataFrame:
     """``set`` and its ``shingles`` for all sets that may link to another one."""
     entries = docs.select("text").mapInArrow(_first_quarters, "shingle long, set long")
@@ -177,11 +192,12 @@ def _candidate_sets(docs: DataFrame, summaries: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, shingles, bounds, keys in _sets(batches):
-            rows = pa.RecordBatch.from_pydict({"set": keys, "shingles": _ragged(shingles, bounds)})
+            sketches = pa.array([sketch(shingles[a:b]).tolist() for a, b in zip(bounds, bounds[1:])], pa.list_(pa.int64()))
+            rows = pa.RecordBatch.from_pydict({"set": keys, "sketch": sketches, "shingles": _ragged(shingles, bounds)})
             yield rows.filter(pa.array(keys == part.column("wanted").to_numpy()))
 
     texts = docs.join(broadcast_if_small(chosen), "doc_id").select("text", "wanted")
-    return stored(texts.mapInArrow(run, "set long, shingles array<long>").dropDuplicates(["set"]), "shingles")
+    return stored(texts.mapInArrow(run, "set long, sketch array<long>, shingles array<long>").dropDuplicates(["set"]), "shingles")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -222,8 +238,10 @@ def _set_components(sets: DataFrame) -> DataFrame:
             times = met.groupBy("set", "other").count()
             pairs = times.groupBy("set").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
         else:
-            others = placed.select("list", F.col("set").alias("other"), F.col("root").alias("other_root"))
-            pairs = placed.join(others, "list").filter("set < other and root != other_root").select("set", "other")
+            placed = placed.join(sets.select("set", "sketch", F.size("shingles").alias("size")), "set")
+            others = placed.select("list", *[F.col(c).alias(f"other_{c}") for c in ("set", "root", "sketch", "size")])
+            apart = (F.col("set") < F.col("other_set")) & (F.col("root") != F.col("other_root")) & _may_link()
+            pairs = placed.join(others, "list").filter(apart).select("set", F.col("other_set").alias("other"))
         pairs = pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
