@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, fertility, jaccard_join, language, line_dedup, mixture, personal_data, ranking, toxicity
+from tarmac.llm import decontamination, fertility, jaccard_join, language, line_dedup, mixture, passages, personal_data, ranking, toxicity
 from tarmac.llm.samples import remainder
 from tarmac.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = docs.select("doc_id", "row_key").join(found, "row_key", "left")
     none = F.array().cast("array<int>")
     return lines.select("doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("repeated", none).alias("repeated"))
+
+
+def shared_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact and edited passages that documents have in common."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
