@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that is a plain signed integer.
-PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Text accepted as a number: optional sign, digits, optional '.' and digits.
-INTEGER_PART_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?$"
+INTEGER_PART_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?\z"
 # Text with no integer digits before the point ('.5', '-.', '.'), read as zero.
-FRACTION_ONLY_PATTERN = r"^[+-]?[.][0-9]*$"
+FRACTION_ONLY_PATTERN = r"^[+-]?[.][0-9]*\z"
 # The signed integer part of accepted text.
 LEADING_INTEGER_PATTERN = r"^([+-]?[0-9]+)"
 

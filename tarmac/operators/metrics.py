@@ -39,27 +39,46 @@ def score_counts(df: DataFrame, score: str = "prediction", label: str = "label",
     )
 
 
+def _with_score_range(counts: DataFrame) -> DataFrame:
+    """Add ``range``, the number of the range that a score falls into, lower scores in lower ranges.
+
+    The borders are chosen once, as approximate quantiles of the distinct scores, and are then
+    constants: wherever the result is used, a score is in the same range.
+    """
+    ranges = min(max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8), 500)
+    shares = [i / ranges for i in range(1, ranges)]
+    borders = counts.agg(F.percentile_approx("score", shares, 20 * ranges)).first()[0] or []
+    splits = [float("-inf"), *sorted({b for b in borders if abs(b) < float("inf")} or {0.0}), float("inf")]
+    return Bucketizer(splits=splits, inputCol="score", outputCol="range", handleInvalid="keep").transform(counts)
+
+
+def _auc_sums(counts: DataFrame, group: list[str]) -> DataFrame:
+    """Per group: ``num``, the (positive, negative) pairs in the right order, and both class sizes.
+
+    The running count of lower negatives is distributed: each range of scores keeps its own
+    running sum and is offset by the negatives of all lower ranges (one small row per range).
+    """
+    ranged = _with_score_range(counts)
+    key = [*group, "range"]
+    before = Window.partitionBy(*key).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("below", F.coalesce(F.sum("neg").over(before), F.lit(0.0)))
+    totals = ranged.groupBy(*key).agg(F.sum("neg").alias("range_neg"))
+    lower = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("range_neg").over(lower), F.lit(0.0)).alias("offset")
+    return local.join(totals.select(*key, offset), key).groupBy(*group).agg(
+        F.sum(F.col("pos") * (F.col("offset") + F.col("below") + F.col("neg") / 2.0)).alias("num"),
+        F.sum("pos").alias("positives"),
+        F.sum("neg").alias("negatives"),
+    )
+
+
 def auc_from_counts(counts: DataFrame) -> float:
     """Exact ROC area from (score, pos, neg) rows; tied scores count one half.
 
     AUC = sum over scores of pos * (negatives with a lower score + neg / 2), over P * N.
-    The running count of lower negatives is distributed: scores are range
-    partitioned, each range keeps its own running sum, and each range is offset by
-    the negatives of all lower ranges (one small row per range).
     """
-    ranged = counts.repartitionByRange("score").withColumn("pid", F.spark_partition_id())
-    before = Window.partitionBy("pid").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("below", F.coalesce(F.sum("neg").over(before), F.lit(0.0)))
-    totals = ranged.groupBy("pid").agg(F.sum("neg").alias("range_neg"))
-    lower_ranges = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("pid", F.coalesce(F.sum("range_neg").over(lower_ranges), F.lit(0.0)).alias("offset"))
-    joined = local.join(F.broadcast(offsets), "pid")
-    row = joined.agg(
-        F.sum(F.col("pos") * (F.col("offset") + F.col("below") + F.col("neg") / 2.0)).alias("num"),
-        F.sum("pos").alias("p"),
-        F.sum("neg").alias("n"),
-    ).first()
-    p, n = row["p"] or 0.0, row["n"] or 0.0
+    row = _auc_sums(counts, []).first()
+    p, n = (row["positives"] or 0.0, row["negatives"] or 0.0) if row else (0.0, 0.0)
     if p == 0:
         return 0.0
     if n == 0:
@@ -68,31 +87,18 @@ def auc_from_counts(counts: DataFrame) -> float:
 
 
 def auc_by_group(counts: DataFrame, group: str) -> DataFrame:
-    """Exact ROC area per group from (group, score, pos, neg) rows.
+    """Exact ROC area per group from (group, score, pos, neg) rows; a NULL group is left out.
 
-    Same method as :func:`auc_from_counts`, with the group leading the range
-    partition: every range numbers its own rows per group and is offset by the
-    negatives of the lower ranges of that group, so a group holding most rows is
-    still spread over many tasks. Returns (group, positives, negatives, roc_auc),
-    with 1.0 for a group without negatives and 0.0 for one without positives.
+    Same method as :func:`auc_from_counts`, so a group holding most rows is spread over many
+    tasks. Returns (group, positives, negatives, roc_auc), with 1.0 for a group without
+    negatives and 0.0 for one without positives.
     """
-    ranged = counts.repartitionByRange(group, "score").withColumn("pid", F.spark_partition_id())
-    before = Window.partitionBy("pid", group).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("below", F.coalesce(F.sum("neg").over(before), F.lit(0.0)))
-    totals = ranged.groupBy("pid", group).agg(F.sum("neg").alias("range_neg"))
-    lower = Window.partitionBy(group).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("pid", group, F.coalesce(F.sum("range_neg").over(lower), F.lit(0.0)).alias("offset"))
-    sums = local.join(F.broadcast(offsets), ["pid", group]).groupBy(group).agg(
-        F.sum(F.col("pos") * (F.col("offset") + F.col("below") + F.col("neg") / 2.0)).alias("num"),
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
-    )
     auc = (
         F.when(F.col("positives") == 0, F.lit(0.0))
         .when(F.col("negatives") == 0, F.lit(1.0))
         .otherwise(F.col("num") / (F.col("positives") * F.col("negatives")))
     )
-    return sums.select(group, "positives", "negatives", auc.alias("roc_auc"))
+    return _auc_sums(counts, [group]).select(group, "positives", "negatives", auc.alias("roc_auc"))
 
 
 def score_bins(df: DataFrame, score: str, num_bins: int) -> DataFrame:

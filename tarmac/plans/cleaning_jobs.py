@@ -15,12 +15,11 @@ from tarmac.operators import revisions as R
 from tarmac.operators import validation as V
 from tarmac.plans.flights import raw_flight_records, targeted
 from tarmac.scratch import new_scratch_path
-from tarmac.sources.tables import read_table, spread_small_scan
+from tarmac.sources.tables import read_table
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records as stored, for jobs that only project or aggregate a few columns
-    and gain nothing from spreading the scan."""
+    """The records as delivered."""
     return read_table(spark, data_dir, "flight_records")
 
 
@@ -89,14 +88,27 @@ def rejected_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered line; revisions (new row_id) are all kept."""
-    return R.dedupe_lines(spread_small_scan(_records(spark, data_dir), S.ROW_ID), S.ROW_ID)
+    return R.dedupe_lines(_records(spark, data_dir), S.ROW_ID)
 
 
-def latest_flight_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flight's newest delivered version, upserted into a keyed table."""
-    table_dir = new_scratch_path(spark, "latest_flights")
-    raw = spread_small_scan(_records(spark, data_dir), S.ROW_ID)
-    return R.upsert_latest(spark, table_dir, raw, S.FLIGHT_KEY, [S.INGESTED_AT, S.ROW_ID])
+def latest_flight_revision(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Each flight's newest delivered version, upserted into the keyed table at ``table_dir``.
+
+    Name the same folder in every run to merge new deliveries into what is there; without
+    one the table is new.
+    """
+    table_dir = table_dir or new_scratch_path(spark, "latest_flights")
+    return R.upsert_latest(spark, table_dir, _records(spark, data_dir), S.FLIGHT_KEY, [S.INGESTED_AT, S.ROW_ID])
+
+
+def clean_flights_incremental_latest(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Each flight once, cleaned from its newest delivered version.
+
+    Deliveries merge into the lasting table at ``table_dir``, which keeps every flight's newest
+    version as delivered. The clean rows follow from it, so a flight whose newest version is
+    cancelled or incomplete has none, whatever its older versions were.
+    """
+    return C.clean_flights(latest_flight_revision(spark, data_dir, table_dir))
 
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tarmac.operators import metrics as M
 from tarmac.operators import models as ML
 from tarmac.operators.split import is_training, split_fraction
 from tarmac.plans.features import FeatureModel, build_feature_table
-from tarmac.sources.tables import read_table, spread_small_scan
+from tarmac.sources.tables import read_table
 
 
 def check_model_name(model_name: str) -> str:
@@ -31,8 +31,7 @@ def check_model_name(model_name: str) -> str:
 
 
 def raw_flight_records(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The delivered records (or only ``columns`` of them), spread over the cluster's task
-    slots when stored in few parts.
+    """The delivered records, or only ``columns`` of them.
 
     The required columns are checked on the schema first, before any row is read.
     """
@@ -40,7 +39,7 @@ def raw_flight_records(spark: SparkSession, data_dir: str, columns: list[str] |
     C.require_columns(records)
     if columns is not None:
         records = records.select(*columns)
-    return spread_small_scan(records, S.ROW_ID)
+    return records
 
 
 def clean_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from tarmac.plans.flights import (
     train_named_model as train_named,
     with_split,
 )
+from tarmac.scratch import stored
 
 PATH_PENALTIES = [0.0, 0.1, 0.8, 2.0, 10.0]
 
@@ -81,7 +82,7 @@ def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_regression_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ridge model found by L-BFGS instead of a direct solve."""
+    """The same ridge model found by conjugate gradients instead of a direct solve."""
     cache = _Cache()
     split, fm = _split_table(spark, data_dir, cache=cache)
     model = ML.fit_ridge_iterative(split.where("is_training"), fm.kept)
@@ -293,6 +294,7 @@ def _tree_job_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     result = _delay_job(spark, data_dir, name)
     baseline = result.extra["baseline"].first()
     m = result.metrics.first()
+    result.preview.show(truncate=False)
     result.release()
     return spark.createDataFrame(
         [(m["test_rows"], baseline["baseline_rmse"], m["test_rmse"])],
@@ -346,11 +348,9 @@ def holdout_error_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("label") - F.col("prediction")).alias("mean_error"),
         F.avg((F.col("label") > 0).cast("double")).alias("late_share"),
     )
-    out = report.collect()
+    out = stored(report, "error_by_carrier")
     cache.release()
-    return spark.createDataFrame(
-        [tuple(r) for r in out], "carrier string, test_rows bigint, test_rmse double, mean_error double, late_share double"
-    )
+    return out
 
 
 def holdout_error_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,9 +375,6 @@ def holdout_error_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(M.positive().cast("double")).alias("pos"), F.sum((~M.positive()).cast("double")).alias("neg")
     )
     auc = M.auc_by_group(counts, "origin").select("origin", "roc_auc")
-    out = errors.join(auc, "origin").collect()
+    out = stored(errors.join(auc, "origin").select("origin", "test_rows", "test_rmse", "roc_auc"), "error_by_origin")
     cache.release()
-    return spark.createDataFrame(
-        [(r["origin"], r["test_rows"], r["test_rmse"], r["roc_auc"]) for r in out],
-        "origin string, test_rows bigint, test_rmse double, roc_auc double",
-    )
+    return out

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.scratch import checkpoint_root
+from tarmac.storage import is_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,35 +16,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """Spread ``df`` over the cluster's task slots when its scan yields fewer partitions.
-
-    A table stored as a few large files (or one row group) is read by a few tasks,
-    and every row-wise step after it (parsing, filtering) would run on those tasks
-    alone. Such an input is hash-partitioned by ``key`` (the same layout when a
-    task is retried) and checkpointed to the shared folder, so that later filters
-    are evaluated after the spread rather than pushed back into the scan. Inputs
-    that already arrive in enough partitions are returned untouched and pay
-    nothing.
-    """
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    checkpoint_root(spark)
-    return df.repartition(slots, key).checkpoint(eager=True)
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Read a table as a stream of its Parquet files (new files become new micro-batches).
 
-    The schema is taken from the files already present, so the stream does not
-    rely on schema inference at start-up.
+    A table stored as a folder is read from that folder, part by part; one stored as a single
+    file is read from ``data_dir`` by its name. The schema is taken from the files already
+    present, so the stream does not rely on schema inference at start-up.
     """
-    schema = read_table(spark, data_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
-    )
+    path = table_path(data_dir, name)
+    stream = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

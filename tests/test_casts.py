@@ -9,7 +9,7 @@ CASES = [
     ("NA", None), ("", None), ("1e3", None), ("3000000000", None), ("-", None), ("1.2.3", None),
     ("12.7", 12), ("-12.7", -12), ("007", 7), (" 5 ", 5), ("+5", 5), ("5.", 5),
     (".5", 0), ("-.5", 0), (".", 0), ("-0.5", 0), ("\t5", None), ("2147483647", 2147483647),
-    ("-2147483648", -2147483648), ("2147483648", None), (None, None),
+    ("-2147483648", -2147483648), ("12\n", None), ("12\r", None), ("1.5\n", None), ("2147483648", None), (None, None),
 ]
 
 

@@ -38,3 +38,8 @@ def test_aggregations_combine_before_shuffle(spark, small_dir):
         assert "Python" not in plan
     funnel = executed(cleaning_jobs.cleaning_funnel(spark, small_dir))
     assert "partial_count" in funnel
+
+
+def test_registered_cleaning_pushes_its_filters(spark, small_dir):
+    plan = executed(cleaning_jobs.clean_flights(spark, small_dir))
+    assert "PushedFilters: [IsNotNull(Month)" in plan and "Exchange" not in plan

@@ -42,3 +42,17 @@ def test_latest_prefers_newer_delivery(spark):
     df = df.withColumn("ingested_at", F.to_timestamp("ingested_at"))
     out = {r.k: r.v for r in R.latest_per_key(df, ["k"], ["ingested_at", "row_id"]).collect()}
     assert out == {"a": "new", None: "null key", "b": "tie high"}
+
+
+def test_incremental_clean_rows_follow_the_newest_version(spark, data_root, scratch):
+    from tarmac.operators.cleaning import clean_flights
+    from tarmac.plans.cleaning_jobs import clean_flights_incremental_latest
+
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "flight_records.parquet"))
+    target = os.path.join(scratch, "target")
+    cut = raw.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    for name, part in (("early", F.col("ingested_at") <= cut), ("late", F.col("ingested_at") > cut)):
+        raw.where(part).write.parquet(os.path.join(scratch, name, "flight_records.parquet"))
+        got = clean_flights_incremental_latest(spark, os.path.join(scratch, name), target)
+    want = clean_flights(R.latest_per_key(raw, S.FLIGHT_KEY, [S.INGESTED_AT, S.ROW_ID]))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and got.count() > 0

@@ -75,3 +75,18 @@ def test_holdout_metrics_stream_equals_batch(spark, delivery_dirs, scratch):
 def test_table_stream_reads_named_file(spark, small_dir):
     stream = stream_table(spark, small_dir, "flight_records")
     assert stream.isStreaming and "row_id" in stream.columns
+
+
+def test_job_reads_part_files_and_goes_on(spark, delivery_dirs, scratch):
+    from tarmac.streaming.jobs import stream_clean_flights
+
+    raw, parts, files, _ = delivery_dirs
+    table, folder = os.path.join(scratch, "data", "flight_records.parquet"), os.path.join(scratch, "job")
+    os.makedirs(table)
+    _land(parts, table, files[:2])
+    first = stream_clean_flights(spark, os.path.dirname(table), folder).count()
+    _land(parts, table, files[2:])
+    streamed, batch = stream_clean_flights(spark, os.path.dirname(table), folder), clean_flights(raw)
+    assert 0 < first < streamed.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert stream_clean_flights(spark, os.path.dirname(table), folder).count() == batch.count()
