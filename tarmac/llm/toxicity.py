@@ -27,6 +27,7 @@ WINDOW, STRIDE = 32, 16
 STATE, INPUT = 16, 16
 WORD_ROWS, PIECE_ROWS = 2**13, 2**15
 EPOCHS, BATCH, RATE = 10, 96, 6e-3
+LEAST_STEPS = 300  # small samples are read more often than EPOCHS times
 CUT = 0.3
 BLOCK = 2_048  # windows run at once
 
@@ -202,9 +203,10 @@ def train_network(texts: pa.Array, labels: np.ndarray, toxic_share: float, seed:
     one_toxic = toxic[first]
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.w.items()}
     step = 0
-    for epoch in range(EPOCHS):
+    epochs = max(EPOCHS, -(-LEAST_STEPS * BATCH // (2 * len(first))))
+    for epoch in range(epochs):
         any_window = first + (draw.random(len(first)) * count).astype(np.int64)
-        if epoch < EPOCHS // 2:  # until the scores mean something
+        if epoch < epochs // 2:  # until the scores mean something
             chosen = np.concatenate([any_window, first + (draw.random(len(first)) * count).astype(np.int64)])
         else:
             by_score = np.lexsort([network.window_scores(inputs), inputs.text])
