@@ -49,8 +49,9 @@ def topic_of(text: Column) -> Column:
 def tempered_targets(cells: DataFrame, exponent: float = EXPONENT) -> DataFrame:
     """Add ``target_<dimension>`` to each cell: the share of its value's tokens to the power
     ``exponent``, scaled to sum to 1 over the values of the dimension."""
+    counted = cells
     for d in DIMENSIONS:
-        size = cells.groupBy(d).agg(F.sum("tokens").alias("size")).filter("size > 0")
+        size = counted.groupBy(d).agg(F.sum("tokens").alias("size")).filter("size > 0")
         raised = size.withColumn("raised", F.pow("size", F.lit(exponent)))
         total = raised.agg(F.sum("raised").alias("total"))
         shares = raised.crossJoin(F.broadcast(total)).select(d, (F.col("raised") / F.col("total")).alias(f"target_{d}"))
