@@ -59,10 +59,14 @@ def tempered_targets(cells: DataFrame, exponent: float = EXPONENT) -> DataFrame:
     return cells
 
 
-def rake(cells: DataFrame) -> DataFrame:
-    """Add ``share`` to cells with ``tokens`` and ``target_<dimension>``: the fitted share of all tokens."""
+def rake(cells: DataFrame, in_one_task: bool = False) -> DataFrame:
+    """Add ``share`` to cells with ``tokens`` and ``target_<dimension>``: the fitted share of all tokens.
+
+    ``in_one_task`` saves a few cells the shuffle that each sum over a dimension takes otherwise.
+    """
     cells = cells.withColumn("share", F.col("tokens").cast("double"))
     for _ in range(MOST_SWEEPS // SWEEPS_AT_ONCE):
+        cells = cells.coalesce(1) if in_one_task else cells
         for _ in range(SWEEPS_AT_ONCE):
             for d in DIMENSIONS:
                 size = F.sum("share").over(Window.partitionBy(d))
@@ -88,7 +92,9 @@ def sample_mixture(docs: DataFrame, keep_share: float = KEEP_SHARE, exponent: fl
     cell = F.struct(*known, topic_of(F.coalesce("text", F.lit(""))).alias("topic"))
     counted = docs.withColumns({key: cell, name: count_tokens(F.col("text"))})
     cells = stored(counted.groupBy(F.col(key).alias("cell")).agg(F.sum(name).alias("tokens")), "cells")
-    raked = rake(tempered_targets(cells.select("cell.*", "tokens"), exponent))
+    few = cells.count() <= BROADCAST_CELLS
+    targets = tempered_targets((cells.coalesce(1) if few else cells).select("cell.*", "tokens"), exponent)
+    raked = rake(targets, few)
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     wanted = F.col("share") * keep_share * total / F.col("tokens")
     chances = raked.filter("tokens > 0").select(
