@@ -8,10 +8,11 @@ such partner, so the join skips them in stages, none of which can lose a link:
    quarter into an index. A set goes on if enough of these entries meet another set there.
 2. The remaining sets are cut into blocks by position in the hash range, a few more blocks than
    linked sets can have differences. Linked sets agree in a whole block, so the index lists
-   hold equal blocks, and all blocks that differ are skipped unread.
-3. Sets of one list are compared with one pivot of it. What is linked to the same pivot is in
-   one component, and comparisons inside a component are skipped: their answer follows from the
-   pivot's. Only sets that no pivot has brought together are compared with each other, unless
+   hold equal blocks, and all blocks that differ are skipped unread. Of lists with the same
+   sets one is enough.
+3. Each list has a pivot, and a set is compared with the ``PIVOTS`` it meets most. What is linked
+   to the same pivot is in one component, and comparisons inside a component are skipped: their
+   answer follows from the pivot's. Only sets that no pivot has brought together are compared with each other, unless
    their sketches (the parity of their shingles in ``SKETCH_BITS`` bins) already differ too much.
 """
 
@@ -30,7 +31,8 @@ from tarmac.llm.words import Words, mix, per_text_sum, slices, split_words
 
 SHINGLE_WORDS = 5
 PIVOT_ROUNDS = 3
-SKETCH_BITS = 1024
+PIVOTS = 8
+SKETCH_BITS = 2048
 TOKEN_CLASSES = 12  # size classes of small sets, whose lists hold single shingles
 
 
@@ -176,9 +178,11 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _may_link() -> Column:
-    """Whether two sketched sets differ in few enough bits: linked ones in a ninth of both sizes at most."""
+    """Whether two sketched sets are of similar size and differ in few enough bits: linked ones in
+    a ninth of both sizes at most."""
     differ = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_BITS // 64))
-    return 9 * differ <= F.col("size") + F.col("other_size")
+    alike = (5 * F.col("size") >= 4 * F.col("other_size")) & (5 * F.col("other_size") >= 4 * F.col("size"))
+    return alike & (9 * differ <= F.col("size") + F.col("other_size"))
 
 
 def _candidate_sets(docs: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -220,8 +224,9 @@ def _set_components(sets: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"list": keys, "set": np.full(len(keys), key)})
 
     lists = sets.mapInArrow(run, "list long, set long").distinct()
-    shared = lists.groupBy("list").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low < high")
-    lists = stored(lists.join(shared.select("list"), "list"), "lists")
+    sets_of_list = (F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("all"))
+    shared = lists.groupBy("list").agg(*sets_of_list).filter("low < high")
+    lists = stored(lists.join(shared.groupBy("low", "high", "n", "all").agg(F.min("list").alias("list")).select("list"), "list"), "lists")
     links = compared = roots = None
     for turn in range(PIVOT_ROUNDS + 1):
         if roots is None:
@@ -236,7 +241,8 @@ def _set_components(sets: DataFrame) -> DataFrame:
             pivots = placed.groupBy("list").agg(F.min(member).alias("pivot"))
             met = placed.join(pivots, "list").filter(F.col("root") != F.col("pivot.root")).select("set", F.col("pivot.set").alias("other"))
             times = met.groupBy("set", "other").count()
-            pairs = times.groupBy("set").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
+            most = F.slice(F.sort_array(F.collect_list(F.struct("count", "other")), asc=False), 1, PIVOTS)
+            pairs = times.groupBy("set").agg(most.alias("most")).select("set", F.explode("most.other").alias("other"))
         else:
             placed = placed.join(sets.select("set", "sketch", F.size("shingles").alias("size")), "set")
             others = placed.select("list", *[F.col(c).alias(f"other_{c}") for c in ("set", "root", "sketch", "size")])
