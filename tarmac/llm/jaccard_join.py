@@ -32,7 +32,7 @@ from tarmac.llm.words import Words, mix, per_text_sum, slices, split_words
 SHINGLE_WORDS = 5
 PIVOT_ROUNDS = 3
 PIVOTS = 8
-SKETCH_BITS = 2048
+SKETCH_BITS = 1024
 TOKEN_CLASSES = 12  # size classes of small sets, whose lists hold single shingles
 
 
