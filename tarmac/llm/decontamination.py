@@ -1,9 +1,11 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
-Runs of ``SEED_WORDS`` words of the test items are looked up in every document. Runs that the
-corpus repeats far more often than the others of their item are common phrases and no seeds.
-Where a seed matches, the item is aligned with the words around it, which also finds edited
-and paraphrased copies. Words are compared in lower case and without punctuation.
+Runs of ``SEED_WORDS`` words of the test items are looked up in every document. Where one
+matches, the item is aligned with the words around it, which also finds edited and paraphrased
+copies. Common phrases match in many places; most of them are left out before the alignment
+because too few of the words around them occur in the item for any alignment to be a copy. So
+a document's copies do not depend on the rest of the corpus. Words are compared in lower case
+and without punctuation.
 
 The test items are the query set: they go to every task, in blocks of ``BLOCK_ITEMS`` with one
 pass over the documents each. Items shorter than a seed cannot be told from chance and match nothing.
@@ -19,16 +21,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.alignment import CELLS, MATCH, local_alignment, padded
-from tarmac.llm.words import LETTERS, Words, slices, split_words
+from tarmac.llm.alignment import CELLS, MATCH, MISMATCH, local_alignment, padded
+from tarmac.llm.words import LETTERS, Words, mix, slices, split_words
 
 SEED_WORDS = 4
 BLOCK_ITEMS = 50_000
-COMMON = 8  # times the median count of an item's runs from which on one is a common phrase
+HITS_AT_ONCE = 2_000_000
 MIN_SHARE = 0.5  # of the score of the whole item
 MIN_WORDS = 25  # or a score worth so many copied words
 
 
+def _word_places(item: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
+    """Place of each word of an item in a table of ``size``, a power of two."""
+    return (mix(words + item.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(size - 1)).astype(np.int64)
+
+
 @dataclass
 class TestItems:
     """Words and seeds of a block of test items."""
@@ -40,6 +47,7 @@ class TestItems:
     seeds: np.ndarray  # sorted
     item: np.ndarray  # of each seed
     place: np.ndarray  # of each seed in its item
+    has_word: np.ndarray  # true at the places of each item's words, and by chance at a few others
 
     @classmethod
     def read(cls, ids: np.ndarray, texts: pa.Array) -> TestItems:
@@ -48,34 +56,45 @@ class TestItems:
         item = words.text_of_word()[at]
         order = np.argsort(seeds, kind="stable")
         place = at - words.bounds[item]
-        return cls(ids, words.hashes, words.bounds[:-1], words.counts(), seeds[order], item[order], place[order])
-
-    def without_common(self, seen: dict[int, int]) -> TestItems:
-        """Leave out seeds that are common phrases, by how often the corpus has each."""
-        count = np.array([seen.get(s, 0) for s in self.seeds.view(np.int64).tolist()], float)
-        limit = np.ones(len(self.ids))
-        order = np.lexsort([count, self.item])
-        which, first, n = np.unique(self.item[order], return_index=True, return_counts=True)
-        limit[which] = np.maximum(count[order][first + n // 2], 1)
-        keep = count <= COMMON * limit[self.item]
-        return TestItems(
-            self.ids, self.words, self.start, self.length, self.seeds[keep], self.item[keep], self.place[keep]
-        )
-
-    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a word index in ``words`` and a seed number whose runs are equal."""
+        has_word = np.zeros(2 ** (8 * len(words.hashes) + 1).bit_length(), bool)
+        has_word[_word_places(words.text_of_word(), words.hashes, len(has_word))] = True
+        return cls(ids, words.hashes, words.bounds[:-1], words.counts(), seeds[order], item[order], place[order], has_word)
+
+    def most_score(self, item: np.ndarray, words: np.ndarray, low: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """A score that no alignment of each item with ``words[low:low + length]`` exceeds.
+
+        Each aligned word that the item has gains ``MATCH`` at most, and each other one costs
+        ``MISMATCH`` at least, so it is the highest sum of such values over consecutive words.
+        """
+        most = np.zeros(len(item), np.int64)
+        by_size = np.argsort(length, kind="stable")
+        a = 0
+        while a < len(by_size):
+            rows = by_size[a : a + max(1, CELLS // int(length[by_size[min(a + 4096, len(by_size) - 1)]] + 1))][:4096]
+            around = padded(words, low[rows], length[rows], 0)
+            known = self.has_word[_word_places(item[rows, None], around, len(self.has_word))]
+            known &= np.arange(around.shape[1]) < length[rows, None]
+            total = np.cumsum(np.where(known, MATCH, MISMATCH), axis=1)
+            before = np.minimum.accumulate(np.pad(total, ((0, 0), (1, 0)))[:, :-1], axis=1)
+            most[rows] = (total - before).max(axis=1)
+            a += len(rows)
+        return most
+
+    def matches(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """The best copy of each item in each text, if it is one."""
+        words = split_words(texts, lower=True, between=~LETTERS)
         runs, at = words.ngrams(SEED_WORDS)
         low = np.searchsorted(self.seeds, runs)
-        found = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == runs) if len(self.seeds) else low[:0]
+        found = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == runs)
         low, at = low[found], at[found]
         many = np.searchsorted(self.seeds, runs[found], "right") - low
+        if many.sum() > HITS_AT_ONCE and len(texts) > 1:  # a phrase of very many items
+            half = len(texts) // 2
+            first, second = self.matches(texts[:half]), self.matches(texts[half:])
+            second["text"] += half
+            return {k: np.concatenate([first[k], second[k]]) for k in first}
         nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        return np.repeat(at, many), np.repeat(low, many) + nth
-
-    def matches(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """The best copy of each item in each text, if it is one."""
-        words = split_words(texts, lower=True, between=~LETTERS)
-        at, seed = self.hits(words)
+        at, seed = np.repeat(at, many), np.repeat(low, many) + nth
         text, item = words.text_of_word()[at], self.item[seed]
         begin = at - self.place[seed]  # where the item would begin
         order = np.lexsort([begin, item, text])
@@ -88,7 +107,10 @@ class TestItems:
         text, item, slack = text[first], item[first], slack[first]
         low = np.maximum(begin[first] - slack, words.bounds[text])
         high = np.minimum(begin[last] + self.length[item] + slack, words.bounds[text + 1])
-        score, start, end = (np.zeros(len(first), np.int64) for _ in range(3))
+        least = np.minimum(MIN_SHARE * MATCH * self.length[item], MATCH * MIN_WORDS)
+        able = np.flatnonzero(self.most_score(item, words.hashes, low, high - low) >= least)
+        text, item, low, high = text[able], item[able], low[able], high[able]
+        score, start, end = (np.zeros(len(able), np.int64) for _ in range(3))
         by_size = np.argsort(high - low, kind="stable")
         a = 0
         while a < len(by_size):
@@ -114,8 +136,8 @@ class TestItems:
         }
 
 
-def read_test_items(docs: DataFrame, benchmark: DataFrame) -> list[TestItems]:
-    """The test items in blocks, with seeds that are rare in ``docs``."""
+def read_test_items(benchmark: DataFrame) -> list[TestItems]:
+    """The test items in blocks, without blocks that have no seed."""
     items = benchmark.select("item_id", "text").filter("item_id is not null and text is not null").dropDuplicates()
     n_blocks = -(-items.count() // BLOCK_ITEMS)
     blocks = []
@@ -123,36 +145,17 @@ def read_test_items(docs: DataFrame, benchmark: DataFrame) -> list[TestItems]:
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block).orderBy("item_id", "text").toArrow()
         read = TestItems.read(rows.column("item_id").to_numpy(), rows.column("text").combine_chunks())
         if len(read.seeds):
-            blocks.append(read.without_common(_count_seeds(docs, read)))
+            blocks.append(read)
     return blocks
 
 
-def _count_seeds(docs: DataFrame, items: TestItems) -> dict[int, int]:
-    """How often the documents have each seed; there are no more counts than seeds."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.unique(items.seeds))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = shared.value
-        count = np.zeros(len(seeds), np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                runs = split_words(part.column("text"), lower=True, between=~LETTERS).ngrams(SEED_WORDS)[0]
-                at = np.minimum(np.searchsorted(seeds, runs), len(seeds) - 1)
-                count += np.bincount(at[seeds[at] == runs], minlength=len(seeds))
-        some = np.flatnonzero(count)
-        yield pa.RecordBatch.from_pydict({"seed": seeds[some].view(np.int64), "n": count[some]})
-
-    counts = docs.select("text").mapInArrow(run, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-    return dict(zip(counts.column("seed").to_pylist(), counts.column("n").to_pylist()))
-
-
 def find_test_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and the first and last copied word for each copy of a test
     item (``item_id``, ``text``) in a row of ``docs``; ``score`` is 1 for a whole exact copy."""
     schema = "doc_id long, item_id long, score double, first_word long, last_word long"
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in read_test_items(docs, benchmark):
+    for block in read_test_items(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -169,7 +172,7 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without a copy of a test item, with all their columns as they were."""
     clean = docs
-    for block in read_test_items(docs, benchmark):
+    for block in read_test_items(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
