@@ -9,8 +9,9 @@ in single bytes, or that repeats or scatters its tokens, is rarely prose. Each d
 * ``token_entropy``: entropy of its tokens over the most that its token count allows,
 
 and is rejected when one lies outside the band of its language (of its script where the
-language is unknown). A band is the median of all documents of the group, give or take a
-multiple of their typical deviation, so it follows the corpus instead of a fixed table.
+language is unknown or rare, and of all documents where the script is rare too). A band is the
+median of all documents of the group, give or take a multiple of their typical deviation, so it
+follows the corpus instead of a fixed table.
 Plain text rules (:func:`text_counts`) go first: too few words, or too many repeated ones.
 
 A word is encoded with one leading space, as inside running text, and once for each stretch of text.
@@ -170,30 +171,46 @@ def script_of(text: Column) -> Column:
     found = F.lit("other")
     for script in reversed(SCRIPTS):
         found = F.when(text.rlike(rf"\p{{Is{script}}}"), script).otherwise(found)
-    return found
+    # One search settles most texts: these characters are Latin or of no script.
+    beyond = text.rlike(r"[^\x{0}-\x{36F}\x{2010}-\x{2027}]")
+    return F.when(~beyond, F.when(text.rlike(r"\p{IsLatin}"), "Latin").otherwise("other")).otherwise(found)
 
 
-def judge(measured: DataFrame, group: str, name: str = "measures") -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to stored measures; ``group`` names the column with the band's group.
+def band_groups(lang: Column, text: Column) -> Column:
+    """The groups whose bands can judge a document, the closest first: language, script, all."""
+    return F.array(F.concat(F.lit("language "), lang), F.concat(F.lit("script "), F.coalesce(script_of(text), F.lit("other"))), F.lit("all"))
 
-    Bands come from the documents that pass the plain rules. A group with fewer than
-    ``MIN_GROUP`` of them has no band, and its documents are judged by the plain rules alone.
-    """
-    m = F.col(name)
-    failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words)
-    quartiles = [F.percentile_approx(m[k], [0.25, 0.5, 0.75], 1000).alias(k) for k in BANDS]
-    bands = measured.filter(~failed).groupBy(group).agg(F.count("*").alias("n"), *quartiles).filter(F.col("n") >= MIN_GROUP)
+
+def _bands(good: DataFrame) -> DataFrame:
+    """``band_group`` and ``band`` for each group with ``MIN_GROUP`` rows of ``good`` (``groups``, measures)."""
+    rows = good.select(F.explode("groups").alias("band_group"), *BANDS).filter("band_group is not null")
+    quartiles = [F.percentile_approx(k, [0.25, 0.5, 0.75], 1000).alias(k) for k in BANDS]
+    found = rows.groupBy("band_group").agg(F.count("*").alias("n"), *quartiles).filter(F.col("n") >= MIN_GROUP)
     limits = []
     for k, (deviations, least) in BANDS.items():
         q = F.col(k)
         width = F.greatest(deviations * (q[2] - q[0]) / NORMAL_QUARTILES, F.lit(least))
         limits.append(F.struct((q[1] - width).alias("low"), (q[1] + width).alias("high")).alias(k))
-    bands = stored(bands.select(F.col(group).alias("band_group"), F.struct(*limits).alias("band")), "fertility-bands")
-    inside = F.lit(True)
+    return stored(found.select("band_group", F.struct(*limits).alias("band")), "fertility-bands")
+
+
+def judge(measured: DataFrame, name: str = "measures") -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to stored measures with their ``groups`` (:func:`band_groups`).
+
+    Bands come from the documents that pass the plain rules. A document is judged by its first
+    group with ``MIN_GROUP`` of them; only where the whole table has fewer, by the plain rules alone.
+    """
+    m = F.col(name)
+    failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words)
+    bands = _bands(measured.filter(~failed).select("groups", *[m[k].alias(k) for k in BANDS]))
+    judged, levels = measured, ["band_0", "band_1", "band_2"]
+    for i, level in enumerate(levels):
+        of_level = bands.select("band_group", F.col("band").alias(level))
+        judged = judged.join(broadcast_if_small(of_level), F.col("groups")[i] == F.col("band_group"), "left").drop("band_group")
+    band, inside = F.coalesce(*levels), F.lit(True)
     for k in BANDS:
-        inside &= F.coalesce(m[k].between(F.col("band")[k].low, F.col("band")[k].high), F.lit(True))
-    judged = measured.join(broadcast_if_small(bands), F.col(group) == F.col("band_group"), "left")
-    return judged.withColumns({"base_failed": failed, "kept": ~failed & inside}).drop("band_group", "band")
+        inside &= F.coalesce(m[k].between(band[k].low, band[k].high), F.lit(True))
+    return judged.withColumns({"base_failed": failed, "kept": ~failed & inside}).drop(*levels)
 
 
 def fertility_report(docs: DataFrame, vocabularies: str) -> DataFrame:
@@ -201,15 +218,15 @@ def fertility_report(docs: DataFrame, vocabularies: str) -> DataFrame:
 
     Repeated rows are judged each on their own; an empty or null text fails the plain rules.
     """
-    grouped = docs.select("doc_id", "text", F.coalesce("lang", script_of(F.col("text"))).alias("band_of"))
-    measured = stored(measure_documents(grouped, vocabularies, ["doc_id", "band_of"]), "fertility")
-    return judge(measured, "band_of").select("doc_id", "measures.*", "base_failed", "kept")
+    grouped = docs.select("doc_id", "text", band_groups(F.col("lang"), F.col("text")).alias("groups"))
+    measured = stored(measure_documents(grouped, vocabularies, ["doc_id", "groups"]), "fertility")
+    return judge(measured).select("doc_id", "measures.*", "base_failed", "kept")
 
 
 def keep_fluent(docs: DataFrame, vocabularies: str) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns as they were."""
-    group, name = free_name(docs, "band_of"), free_name(docs, "measures")
-    grouped = docs.withColumn(group, F.coalesce("lang", script_of(F.col("text"))))
+    groups, name = free_name(docs, "groups"), free_name(docs, "measures")
+    grouped = docs.withColumn(groups, band_groups(F.col("lang"), F.col("text")))
     measured = stored(measure_documents(grouped, vocabularies, grouped.columns, name), "fluent")
-    wanted = measured.select(F.struct(*docs.columns).alias("row"), F.col(group).alias("band_of"), F.col(name).alias("measures"))
-    return judge(wanted, "band_of").filter("kept").select("row.*")
+    row = F.struct(*docs.columns).alias("row")
+    return judge(measured.select(row, F.col(groups).alias("groups"), F.col(name).alias("measures"))).filter("kept").select("row.*")
