@@ -11,7 +11,8 @@ in single bytes, or that repeats or scatters its tokens, is rarely prose. Each d
 and is rejected when one lies outside the band of its language (of its script where the
 language is unknown or rare, and of all documents where the script is rare too). A band is the
 median of all documents of the group, give or take a multiple of their typical deviation, so it
-follows the corpus instead of a fixed table.
+follows the corpus instead of a fixed table. A source counts for a bounded part of its group,
+so a large source of junk does not widen the band it is judged by.
 Plain text rules (:func:`text_counts`) go first: too few words, or too many repeated ones.
 
 A word is encoded with one leading space, as inside running text, and once for each stretch of text.
@@ -40,6 +41,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MIN_GROUP = 50
+MAX_SOURCE_SHARE = 0.05  # of a group's documents, as which the largest source counts at most
 # Width of each band: standard deviations to either side of the median, and the least width.
 BANDS = {
     "english_chars_per_token": (6.0, 0.05),
@@ -48,6 +50,7 @@ BANDS = {
     "token_entropy": (4.0, 0.05),
 }
 NORMAL_QUARTILES = 1.349  # distance of the quartiles of a normal distribution in standard deviations
+WEIGHT_ONE = 1_000_000  # weights are whole numbers
 SCRIPTS = ("Han", "Hiragana", "Katakana", "Hangul", "Arabic", "Hebrew", "Cyrillic", "Greek", "Devanagari", "Thai", "Latin")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = StructType([*(StructField(k, LongType()) for k in COUNTS), *(StructField(k, DoubleType()) for k in BANDS)])
@@ -182,10 +185,16 @@ def band_groups(lang: Column, text: Column) -> Column:
 
 
 def _bands(good: DataFrame) -> DataFrame:
-    """``band_group`` and ``band`` for each group with ``MIN_GROUP`` rows of ``good`` (``groups``, measures)."""
-    rows = good.select(F.explode("groups").alias("band_group"), *BANDS).filter("band_group is not null")
-    quartiles = [F.percentile_approx(k, [0.25, 0.5, 0.75], 1000).alias(k) for k in BANDS]
-    found = rows.groupBy("band_group").agg(F.count("*").alias("n"), *quartiles).filter(F.col("n") >= MIN_GROUP)
+    """``band_group`` and ``band`` for each group with ``MIN_GROUP`` rows of ``good`` (``groups``, ``source``, measures)."""
+    rows = good.select(F.explode("groups").alias("band_group"), F.coalesce("source", F.lit("")).alias("source"), *BANDS)
+    rows = rows.filter("band_group is not null")
+    sources = stored(rows.groupBy("band_group", "source").agg(F.count("*").alias("n")), "fertility-sources")
+    groups = sources.groupBy("band_group").agg(F.sum("n").alias("total")).filter(F.col("total") >= MIN_GROUP)
+    weight = F.ceil(WEIGHT_ONE * F.least(F.lit(1.0), MAX_SOURCE_SHARE * F.col("total") / F.col("n")))
+    weights = stored(sources.join(groups, "band_group").select("band_group", "source", weight.alias("weight")), "fertility-weights")
+    # Rounded values keep the tables of distinct ones small.
+    quartiles = [F.percentile(F.round(k, 3), [0.25, 0.5, 0.75], F.col("weight")).alias(k) for k in BANDS]
+    found = rows.join(broadcast_if_small(weights), ["band_group", "source"]).groupBy("band_group").agg(*quartiles)
     limits = []
     for k, (deviations, least) in BANDS.items():
         q = F.col(k)
@@ -195,14 +204,14 @@ def _bands(good: DataFrame) -> DataFrame:
 
 
 def judge(measured: DataFrame, name: str = "measures") -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to stored measures with their ``groups`` (:func:`band_groups`).
+    """Add ``base_failed`` and ``kept`` to stored measures with their ``groups`` (:func:`band_groups`) and ``source``.
 
     Bands come from the documents that pass the plain rules. A document is judged by its first
     group with ``MIN_GROUP`` of them; only where the whole table has fewer, by the plain rules alone.
     """
     m = F.col(name)
     failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words)
-    bands = _bands(measured.filter(~failed).select("groups", *[m[k].alias(k) for k in BANDS]))
+    bands = _bands(measured.filter(~failed).select("groups", "source", *[m[k].alias(k) for k in BANDS]))
     judged, levels = measured, ["band_0", "band_1", "band_2"]
     for i, level in enumerate(levels):
         of_level = bands.select("band_group", F.col("band").alias(level))
@@ -214,12 +223,12 @@ def judge(measured: DataFrame, name: str = "measures") -> DataFrame:
 
 
 def fertility_report(docs: DataFrame, vocabularies: str) -> DataFrame:
-    """One row for each row of ``docs`` (``doc_id``, ``text``, ``lang``): its measures and the verdict.
+    """One row for each row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``): its measures and the verdict.
 
     Repeated rows are judged each on their own; an empty or null text fails the plain rules.
     """
-    grouped = docs.select("doc_id", "text", band_groups(F.col("lang"), F.col("text")).alias("groups"))
-    measured = stored(measure_documents(grouped, vocabularies, ["doc_id", "groups"]), "fertility")
+    grouped = docs.select("doc_id", "text", "source", band_groups(F.col("lang"), F.col("text")).alias("groups"))
+    measured = stored(measure_documents(grouped, vocabularies, ["doc_id", "source", "groups"]), "fertility")
     return judge(measured).select("doc_id", "measures.*", "base_failed", "kept")
 
 
@@ -229,4 +238,4 @@ def keep_fluent(docs: DataFrame, vocabularies: str) -> DataFrame:
     grouped = docs.withColumn(groups, band_groups(F.col("lang"), F.col("text")))
     measured = stored(measure_documents(grouped, vocabularies, grouped.columns, name), "fluent")
     row = F.struct(*docs.columns).alias("row")
-    return judge(measured.select(row, F.col(groups).alias("groups"), F.col(name).alias("measures"))).filter("kept").select("row.*")
+    return judge(measured.select(row, "source", F.col(groups).alias("groups"), F.col(name).alias("measures"))).filter("kept").select("row.*")
