@@ -2,8 +2,9 @@
 
 Every run of one to three characters, taken over lower-cased letters with all else read as
 one space, falls into one of ``BUCKETS`` buckets. Training counts the buckets of all learned
-texts per language in the tasks and adds the counts up; the matrix of log probabilities goes
-to every task and scores whole texts in batches.
+texts per language in the tasks and adds the counts up. The matrix of log probabilities goes to
+the tasks in blocks of ``BLOCK_LANGUAGES`` languages, which score whole texts in batches; with
+more than one block, the best language and the sum of all come from the blocks' results.
 """
 
 from __future__ import annotations
@@ -11,17 +12,21 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.tables import stored
 from tarmac.llm.words import per_text_sum, slices
 
 BUCKETS = 2**16
 ORDERS = 3
-MAX_LANGUAGES = 256
+BLOCK_LANGUAGES = 64
 UNKNOWN = "und"
 SMOOTHING = 0.1
 
@@ -52,22 +57,38 @@ def ngram_buckets(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray
 
 
 @dataclass
-class LanguageModel:
+class LanguageBlock:
     languages: list[str]
     log_probability: np.ndarray  # language x bucket, and a last column of zeros for no n-gram
     log_prior: np.ndarray
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its posterior probability."""
+    def best(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The likeliest language of each text here, its log likelihood, and the sum of all relative to it.
+
+        A text without a letter is ``UNKNOWN``, with an infinite sum.
+        """
         total = np.tile(self.log_prior, (len(texts), 1))
         orders, bounds = ngram_buckets(texts)
         for i, weights in enumerate(self.log_probability):
             total[:, i] += per_text_sum(sum(weights[buckets] for buckets in orders), bounds, np.float64)
-        odds = np.exp(total - total.max(axis=1, keepdims=True))
-        best = total.argmax(axis=1)
-        lettered = [bool(t) and any(map(str.isalpha, t)) for t in texts]
-        names = [self.languages[i] if ok else UNKNOWN for i, ok in zip(best, lettered)]
-        return names, np.where(lettered, 1.0 / odds.sum(axis=1), 0.0)
+        top = total.max(axis=1)
+        odds = np.exp(total - top[:, None]).sum(axis=1)
+        lettered = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
+        names = [self.languages[i] if ok else UNKNOWN for i, ok in zip(total.argmax(axis=1), lettered)]
+        return names, np.where(lettered, top, 0.0), np.where(lettered, odds, np.inf)
+
+
+@dataclass
+class LanguageModel:
+    languages: list[str]
+    blocks: list[Broadcast]  # of LanguageBlock
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """The likeliest language of each text and its posterior probability."""
+        names, top, odds = zip(*[block.value.best(texts) for block in self.blocks])
+        best = np.argmax(top, axis=0)
+        total = (np.array(odds) * np.exp(np.array(top) - np.max(top, axis=0))).sum(axis=0)
+        return [names[b][i] for i, b in enumerate(best)], 1.0 / total
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,31 +100,40 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 texts = part.filter(pa.array(languages == language)).column("text").to_pylist()
                 for buckets in ngram_buckets(texts)[0]:
                     counts[language] += np.bincount(buckets, minlength=BUCKETS + 1)[:BUCKETS]
+                if len(counts) > BLOCK_LANGUAGES:
+                    yield from _counted(counts)
+                    counts.clear()
+    yield from _counted(counts)
+
+
+def _counted(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for language, found in counts.items():
         at = np.flatnonzero(found)
-        yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(at)), "bucket": at, "n": found[at]})
+        yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(at), pa.string()), "bucket": at, "n": found[at]})
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Learn from all rows of ``docs`` (``text``, ``lang``) that have both.
-
-    The ``MAX_LANGUAGES`` most frequent languages are learned, which bounds the model's size.
-    """
+    """Learn every language of the rows of ``docs`` (``text``, ``lang``) that have both."""
+    share = docs.sparkSession.sparkContext.broadcast
     known = docs.select("text", "lang").filter("text is not null and lang is not null")
-    most = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not most:
-        return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS + 1), np.float32), np.zeros(1))
-    languages = [r["lang"] for r in most]
-    counted = known.filter(F.col("lang").isin(languages)).mapInArrow(_count, "lang string, bucket long, n long")
-    sums = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pydict()
-    counts = np.zeros((len(languages), BUCKETS))
-    place = {language: i for i, language in enumerate(languages)}
-    counts[[place[x] for x in sums["lang"]], sums["bucket"]] = sums["n"]
-    smooth = counts + SMOOTHING
-    prior = np.array([r["count"] for r in most], float)
-    learned = np.zeros((len(languages), BUCKETS + 1), np.float32)
-    learned[:, :BUCKETS] = np.log(smooth / smooth.sum(axis=1, keepdims=True))
-    return LanguageModel(languages, learned, np.log(prior / prior.sum()))
+    found = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    if not found:
+        return LanguageModel([UNKNOWN], [share(LanguageBlock([UNKNOWN], np.zeros((1, BUCKETS + 1), np.float32), np.zeros(1)))])
+    languages = [r["lang"] for r in found]
+    prior = np.array([r["count"] for r in found], float)
+    prior = np.log(prior / prior.sum())
+    counted = known.mapInArrow(_count, "lang string, bucket long, n long")
+    sums = stored(counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "language-counts")
+    blocks = []
+    for a in range(0, len(languages), BLOCK_LANGUAGES):
+        some = languages[a : a + BLOCK_LANGUAGES]
+        rows = sums.filter(F.col("lang").isin(some)).toArrow()
+        smooth = np.full((len(some), BUCKETS), SMOOTHING)
+        smooth[pc.index_in(rows["lang"], pa.array(some)).to_numpy(), rows["bucket"].to_numpy()] += rows["n"].to_numpy()
+        learned = np.zeros((len(some), BUCKETS + 1), np.float32)
+        learned[:, :BUCKETS] = np.log(smooth / smooth.sum(axis=1, keepdims=True))
+        blocks.append(share(LanguageBlock(some, learned, prior[a : a + BLOCK_LANGUAGES])))
+    return LanguageModel(languages, blocks)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -111,14 +141,25 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                names, score = shared.value.predict(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_pydict(
-                    {"doc_id": part.column("doc_id"), "lang_pred": pa.array(names, pa.string()), "score": score}
-                )
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    parts = []
+    for number, shared in enumerate(model.blocks):
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch):
+                    names, top, odds = shared.value.best(part.column("text").to_pylist())
+                    keys = {c: part.column(c) for c in ("doc_id", "text_key")}
+                    yield pa.RecordBatch.from_pydict(keys | {"top": top, "lang_pred": pa.array(names, pa.string()), "odds": odds})
+
+        found = rows.mapInArrow(run, "doc_id long, text_key long, top double, lang_pred string, odds double")
+        parts.append(found.withColumn("block", F.lit(number)))
+    if len(parts) == 1:
+        return parts[0].select("doc_id", "lang_pred", (1 / F.col("odds")).alias("score"))
+    # Equal rows have equal results: they are merged once and repeated after it.
+    each = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "text_key", "block")
+    each = each.agg(F.first(F.struct("top", "lang_pred", "odds")).alias("found"), F.count("*").alias("n"))
+    merged = each.groupBy("doc_id", "text_key").agg(F.max("found").alias("best"), F.collect_list("found").alias("all"), F.first("n").alias("n"))
+    odds = F.aggregate("all", F.lit(0.0), lambda total, x: total + x.odds * F.exp(x.top - F.col("best.top")))
+    merged = merged.select("doc_id", F.col("best.lang_pred").alias("lang_pred"), (1 / odds).alias("score"), "n")
+    return merged.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).drop("copy", "n")
