@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, fertility, jaccard_join, language, line_dedup, mixture, passages, personal_data, ranking, toxicity
+from tarmac.llm import (
+    collocations,
+    decontamination,
+    fertility,
+    jaccard_join,
+    language,
+    line_dedup,
+    mixture,
+    packing,
+    passages,
+    personal_data,
+    ranking,
+    search,
+    toxicity,
+)
 from tarmac.llm.samples import remainder
 from tarmac.sources.tables import read_table
 
@@ -78,3 +92,24 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact and edited passages that documents have in common."""
     return passages.shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents packed into training sequences, with a checksum of each piece's tokens.
+
+    The folder of the vocabulary files is taken from the environment variable TOKENIZER_DIR.
+    """
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return search.search_documents(*(read_table(spark, data_dir, t) for t in ("documents", "benchmark")))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two to four words of every language."""
+    return collocations.mine_phrases(read_table(spark, data_dir, "documents"))

@@ -100,10 +100,13 @@ def per_text_sum(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64)
     return np.diff(total[bounds])
 
 
-def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _IS_SPACE) -> Words:
+def split_words(
+    texts: pa.Array, lower: bool = False, between: np.ndarray = _IS_SPACE, letters: np.ndarray | None = None
+) -> Words:
     """Hash the words of one slice of texts. Null texts have no words.
 
     ``lower`` reads A-Z as a-z; ``between`` tells for each byte value whether it parts words.
+    ``letters``, a permutation of the byte values, gives every word another hash.
     """
     if texts.null_count:
         texts = pc.fill_null(texts, "")
@@ -122,7 +125,8 @@ def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _IS_
     begins[edges] = word[1:-1][edges]
     ends[edges - 1] = word[1:-1][edges - 1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(raw, offsets, first, last, hash_spans(raw, first, last), np.searchsorted(first, offsets))
+    hashes = hash_spans(raw if letters is None else letters[raw], first, last)
+    return Words(raw, offsets, first, last, hashes, np.searchsorted(first, offsets))
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
