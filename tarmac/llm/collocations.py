@@ -105,7 +105,7 @@ class _Texts:
         self.langs, self.lang = langs.dictionary.to_pylist(), langs.indices.to_numpy(zero_copy_only=False)[words.text_of_word()]
         own = split_words(pa.array(self.langs, pa.string()), between=np.zeros(256, bool), letters=letters)
         salt = np.zeros(len(self.langs), np.uint64)
-        salt[own.text_of_word()] = own.hashes
+        salt[own.text_of_word()] = mix(own.hashes)  # a word can be the name of a language
         self.words = words
         self.ids = mix(words.hashes ^ salt[self.lang]) if len(words.hashes) else words.hashes
         ends = np.concatenate([[0], np.cumsum(PIECE_ENDS[words.raw])])

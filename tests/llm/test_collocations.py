@@ -53,6 +53,7 @@ def test_phrases_equal_a_plain_count(spark):
     for i in range(120):
         text = "".join(rng.choice(words) + rng.choice([" ", " ", " ", "\t", ", ", ".\n", "  "]) for _ in range(40))
         rows.append((text + " new york city hall", ["en", "fr", None][i % 3], i, "x"))
+    rows += [("de en xx de en", lang, 0, "x") for lang in ("de", "en", "xx") for _ in range(4)]  # words that name languages
     rows += [(None, "en", 0, None), ("", None, 0, None), (rows[0][0], "en", 0, "x"), ("new york " * 30_000, "xx", 1, "x")]
     for keep in (2000, 7):
         assert mined(spark, rows, least=4, keep=keep) == brute_force([r[:2] for r in rows], 4, keep)
