@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.scratch import checkpoint_root
+from tarmac.scratch import checkpoint_root, stored
 
 # Dictionaries up to this many bytes of text are broadcast to every task; larger
 # ones are joined with a shuffle, where adaptive execution splits skewed values.
@@ -39,25 +39,26 @@ def category_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def rank_categories(counts: DataFrame) -> DataFrame:
+def rank_categories(counts: DataFrame, within: tuple[str, ...] = ("column_name",)) -> DataFrame:
     """Add ``category_index`` (int): rank by count descending, then value ascending.
 
-    The ranking is distributed, so no column's dictionary has to fit in one task
-    however many distinct values it holds: the (column, count, value) rows are
-    range partitioned in rank order, each range numbers its own rows, and each
-    range is offset by the row counts of the lower ranges of the same column
-    (one small row per range and column).
+    Values are ranked within equal columns ``within``. The ranking is distributed, so no
+    dictionary has to fit in one task however many distinct values it holds: the rows are range
+    partitioned in rank order, each range numbers its own rows, and each range is offset by the
+    row counts of the lower ranges of the same dictionary (one small row per range and dictionary).
+    The ranges are written down first, so that both steps see the same ones, also when a lost
+    executor's work is done again.
     """
-    order = [F.col("column_name"), F.desc("row_count"), F.asc("value")]
-    ranged = counts.repartitionByRange(*order).withColumn("__range", F.spark_partition_id())
-    within = Window.partitionBy("__range", "column_name").orderBy(F.desc("row_count"), F.asc("value"))
-    local = ranged.withColumn("__local", F.row_number().over(within) - 1)
-    sizes = ranged.groupBy("__range", "column_name").agg(F.count(F.lit(1)).alias("__n"))
-    lower = Window.partitionBy("column_name").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__range", "column_name", F.coalesce(F.sum("__n").over(lower), F.lit(0)).alias("__offset"))
-    return (
-        local.join(F.broadcast(offsets), ["__range", "column_name"])
-        .select("column_name", "value", "row_count", (F.col("__offset") + F.col("__local")).cast("int").alias("category_index"))
+    within = list(within)
+    ranged = counts.repartitionByRange(*within, F.desc("row_count"), F.asc("value"))
+    ranged = stored(ranged.withColumn("__range", F.spark_partition_id()), "ranked-categories")
+    own = Window.partitionBy("__range", *within).orderBy(F.desc("row_count"), F.asc("value"))
+    local = ranged.withColumn("__local", F.row_number().over(own) - 1)
+    sizes = ranged.groupBy("__range", *within).agg(F.count(F.lit(1)).alias("__n"))
+    lower = Window.partitionBy(*within).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__range", *within, F.coalesce(F.sum("__n").over(lower), F.lit(0)).alias("__offset"))
+    return local.join(F.broadcast(offsets), ["__range", *within]).select(
+        *counts.columns, (F.col("__offset") + F.col("__local")).cast("int").alias("category_index")
     )
 
 

@@ -195,6 +195,32 @@ class Moments:
             cov_y=np.array([row[f"cy{i}"] or 0.0 for i in range(k)]),
         )
 
+    @classmethod
+    def from_sums(cls, n: int, sums: dict[tuple[str, ...], int], features: list[str], label: str) -> "Moments":
+        """From sums of whole numbers: ``sums[(a,)]`` of column a, ``sums[(a, b)]`` of the products of a and b.
+
+        Pairs may stand in either order. The differences are taken before any rounding, so a
+        constant column has a variance of exactly 0.
+        """
+
+        def covariance(a: str, b: str) -> float:
+            product = sums[(a, b)] if (a, b) in sums else sums[(b, a)]
+            return (n * product - sums[(a,)] * sums[(b,)]) / n**2
+
+        return cls(
+            n=n,
+            mean_x=np.array([sums[(f,)] / n for f in features]),
+            mean_y=sums[(label,)] / n,
+            var_y=covariance(label, label),
+            cov=np.array([[covariance(f, g) for g in features] for f in features]).reshape(len(features), len(features)),
+            cov_y=np.array([covariance(f, label) for f in features]),
+        )
+
+    def correlation(self, i: int) -> float | None:
+        """Correlation of feature ``i`` with the label; None when either is constant."""
+        spread = np.sqrt(self.cov[i, i]) * np.sqrt(self.var_y)
+        return float(self.cov_y[i] / spread) if spread > 0 else None
+
     def rmse(self, weights: np.ndarray, intercept: float) -> float:
         """RMSE of intercept + w.x on the rows these moments describe."""
         if self.n == 0:
