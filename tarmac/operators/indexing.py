@@ -151,16 +151,34 @@ def fit_category_dictionaries(df: DataFrame, columns: list[str]) -> CategoryDict
     # Persisting first lets the checkpoint write reuse the counted rows instead of
     # counting again; afterwards the table has no lineage back to the scan.
     table = ranked.checkpoint(eager=True)
-    sizes = {
-        r["column_name"]: (int(r["entries"]), int(r["text_bytes"] or 0))
-        for r in ranked.groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("entries"), F.sum(F.octet_length("value")).alias("text_bytes"))
-        .collect()
-    }
+    sizes = dictionary_sizes(ranked)
     ranked.unpersist()
     return CategoryDictionaries(table=table, columns=list(columns), sizes=sizes)
 
 
+def dictionary_sizes(table: DataFrame) -> dict[str, tuple[int, int]]:
+    """{column: (entries, bytes of text)}"""
+    found = table.groupBy("column_name").agg(F.count(F.lit(1)).alias("entries"), F.sum(F.octet_length("value")).alias("text_bytes"))
+    return {r["column_name"]: (int(r["entries"]), int(r["text_bytes"] or 0)) for r in found.collect()}
+
+
+def load_category_dictionaries(table: DataFrame) -> CategoryDictionaries:
+    """Dictionaries from a stored copy of their ``table``."""
+    sizes = dictionary_sizes(table)
+    return CategoryDictionaries(table=table, columns=sorted(sizes), sizes=sizes)
+
+
+def add_lookup(rows: DataFrame, column: str, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join ``rows`` to a lookup table with a unique ``key``, which is dropped.
+
+    The lookup is broadcast below a measured size; a larger one is joined skew-safe.
+    """
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")).first()["bytes"] or 0
+    if size <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(lookup), rows[column] == lookup[key], "left").drop(key)
+    return salted_lookup(rows, column, lookup, key)
+
+
 class FrequencyIndexer:
     """Estimator form: ``FrequencyIndexer(cols).fit(df).transform(df)``."""
 

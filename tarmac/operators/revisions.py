@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.storage import committed_versions, version_path
+from tarmac.operators.periods import PeriodTable, period_of
 
 
 def dedupe_lines(df: DataFrame, key: str = "row_id") -> DataFrame:
@@ -31,30 +31,34 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
     return picked.select(*[F.col(c) if c in key else F.col(f"__best.{c}").alias(c) for c in df.columns])
 
 
-def upsert_latest(
-    spark: SparkSession, table_dir: str, updates: DataFrame, key: list[str], order: list[str]
-) -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``table_dir``, keeping the latest row per key.
+def merge_latest(table: PeriodTable, updates: DataFrame, key: list[str], order: list[str], period: list[str]) -> list[str]:
+    """Merge ``updates`` into a keyed table, keeping the latest row per key; returns the periods touched.
 
-    Each merge writes a new complete version folder (``v<n>``) next to the
-    previous ones; readers take the newest version with a ``_SUCCESS`` marker,
-    so a failed merge leaves the table as it was.
+    ``period`` names text columns of the key that divide the table: only periods that the
+    updates touch are read and written again. Merging the same rows twice changes nothing.
     """
-    versions = committed_versions(spark, table_dir)
-    merged = updates
-    if versions:
-        current = spark.read.parquet(version_path(table_dir, versions[-1]))
-        merged = current.unionByName(updates.select(*current.columns))
-    target = version_path(table_dir, (versions[-1] + 1) if versions else 1)
-    latest_per_key(merged, key, order).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    periods = [r[0] for r in updates.select(period_of(period)).distinct().collect()]
+    if periods:
+        current = table.read(periods)
+        merged = updates if current is None else current.unionByName(updates.select(*current.columns))
+        table.replace(latest_per_key(merged, key, order), period_of(period), periods)
+    return periods
+
+
+def upsert_latest(
+    spark: SparkSession, table_dir: str, updates: DataFrame, key: list[str], order: list[str], period: list[str] = ()
+) -> DataFrame:
+    """:func:`merge_latest` into the table at ``table_dir``, and the whole table after it."""
+    merge_latest(PeriodTable(spark, table_dir), updates, key, order, list(period))
+    merged = PeriodTable(spark, table_dir).read()
+    return updates.limit(0) if merged is None else merged
 
 
 def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    versions = committed_versions(spark, table_dir)
-    if not versions:
+    rows = PeriodTable(spark, table_dir).read()
+    if rows is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(version_path(table_dir, versions[-1]))
+    return rows
 
 
 def revision_drift(df: DataFrame, key: list[str], value: Column, order: list[str], period: Column) -> DataFrame:

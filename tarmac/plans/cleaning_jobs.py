@@ -6,6 +6,8 @@ and returns one DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ from tarmac import schema as S
 from tarmac.operators import cleaning as C
 from tarmac.operators import revisions as R
 from tarmac.operators import validation as V
-from tarmac.plans.flights import raw_flight_records, targeted
+from tarmac.operators.periods import WHOLE_TABLE, PeriodTable
+from tarmac.plans.flights import model_table, raw_flight_records, targeted
 from tarmac.scratch import new_scratch_path
 from tarmac.sources.tables import read_table
 
+MODEL_TABLE = "model"
+
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records as delivered."""
@@ -95,10 +100,11 @@ def latest_flight_revision(spark: SparkSession, data_dir: str, table_dir: str |
     """Each flight's newest delivered version, upserted into the keyed table at ``table_dir``.
 
     Name the same folder in every run to merge new deliveries into what is there; without
-    one the table is new.
+    one the table is new. Only the flight months that a delivery touches are written again.
     """
     table_dir = table_dir or new_scratch_path(spark, "latest_flights")
-    return R.upsert_latest(spark, table_dir, _records(spark, data_dir), S.FLIGHT_KEY, [S.INGESTED_AT, S.ROW_ID])
+    order = [S.INGESTED_AT, S.ROW_ID]
+    return R.upsert_latest(spark, table_dir, _records(spark, data_dir), S.FLIGHT_KEY, order, S.FLIGHT_MONTH)
 
 
 def clean_flights_incremental_latest(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -106,9 +112,23 @@ def clean_flights_incremental_latest(spark: SparkSession, data_dir: str, table_d
 
     Deliveries merge into the lasting table at ``table_dir``, which keeps every flight's newest
     version as delivered. The clean rows follow from it, so a flight whose newest version is
-    cancelled or incomplete has none, whatever its older versions were.
+    cancelled or incomplete has none, whatever its older versions were. The regression model
+    table is built from them and kept beside the flights; read it with :func:`latest_model_table`.
     """
-    return C.clean_flights(latest_flight_revision(spark, data_dir, table_dir))
+    table_dir = table_dir or new_scratch_path(spark, "latest_flights")
+    clean = C.clean_flights(latest_flight_revision(spark, data_dir, table_dir))
+    try:
+        rows, _ = model_table(clean, S.ARR_DELAY)
+    except ValueError as error:  # no feature says anything about the delay yet
+        logging.getLogger(__name__).warning("model table not built: %s", error)
+    else:
+        PeriodTable(spark, f"{table_dir}/{MODEL_TABLE}").replace(rows, F.lit(WHOLE_TABLE), [WHOLE_TABLE])
+    return clean
+
+
+def latest_model_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The model table that :func:`clean_flights_incremental_latest` built last."""
+    return R.read_latest_version(spark, f"{table_dir}/{MODEL_TABLE}")
 
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:

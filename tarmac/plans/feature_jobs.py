@@ -6,21 +6,25 @@ clean flight rows of the records under ``data_dir``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schema as S
+from tarmac.functions.casts import lenient_int
 from tarmac.functions.vectors import scalar_to_vector as to_vector
 from tarmac.functions.vectors import vector_as_array
 from tarmac.functions.vectors import vector_to_scalar as first_element
+from tarmac.operators import cleaning as C
 from tarmac.operators import correlation as CR
 from tarmac.operators import scaling as SC
 from tarmac.operators import sketches as SK
 from tarmac.operators.assembly import feature_array, vector_order
-from tarmac.operators.indexing import fit_category_dictionaries
+from tarmac.operators.indexing import add_lookup, fit_category_dictionaries
 from tarmac.plans.features import fit_feature_model, index_order
-from tarmac.plans.flights import clean_flight_rows, model_table, targeted
+from tarmac.plans.flights import clean_flight_rows, model_table, raw_flight_records, targeted
 from tarmac.operators.split import is_training
+from tarmac.sources.tables import read_table
 
 
 def scalar_to_vector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,3 +181,31 @@ def approx_distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated row counts of the values holding at least 1 % of clean rows."""
     return SK.frequent_values(clean_flight_rows(spark, data_dir), S.TEXT_COLUMNS, support=0.01)
+
+
+def lookup_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation with the arrival delay of every candidate feature, facts from the lookups included.
+
+    The aircraft's age, maker and engine type and the positions of both airports join the usual
+    candidates. Flights that lack any of these are left out, as in cleaning.
+    """
+    keys = [S.ROW_ID, "flight_year"]
+    records = raw_flight_records(spark, data_dir, [S.ROW_ID, "Year", *S.REQUIRED_COLUMNS])
+    flights = C.clean_flights(records.withColumn("flight_year", lenient_int("Year")), keys)
+    built = lenient_int("year")
+    aircraft = read_table(spark, data_dir, "aircraft_registry").select(
+        "tailnum", F.when(built != 0, built).alias("built"), "manufacturer", "engine_type"
+    ).withColumnRenamed("tailnum", "registered")
+    flights = add_lookup(flights, "TailNum", aircraft, "registered")
+    airports = read_table(spark, data_dir, "airport_codes")
+    for end in ("origin", "dest"):
+        places = airports.select(F.col("iata").alias("code"), F.col("lat").alias(f"{end}_lat"), F.col("long").alias(f"{end}_long"))
+        flights = add_lookup(flights, end.capitalize(), places, "code")
+    flights = flights.withColumn("aircraft_age", F.col("flight_year") - F.col("built")).drop("built", *keys)
+    flights = targeted(flights, S.ARR_DELAY).dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    candidates, texts = index_order(flights, "label", [])
+    indexed = fit_category_dictionaries(flights, texts).transform(flights, texts)
+    wide = indexed.agg(F.count(F.lit(1)).alias("row_count"), *[CR.pearson(c, "label").alias(c) for c in candidates]).first()
+    flights.unpersist()
+    rows = [(c, wide[c], CR.is_kept(wide[c], S.FLIGHT_THRESHOLD), wide["row_count"]) for c in candidates]
+    return spark.createDataFrame(rows, "feature string, r double, kept boolean, row_count bigint")

@@ -37,6 +37,10 @@ class FeatureModel:
     def text_kept(self) -> list[str]:
         return [c for c in self.kept if c in self.dictionaries.columns]
 
+    def scaled_features(self) -> Column:
+        """The feature vector of indexed rows."""
+        return F.array(*[scaled(c, *self.ranges[c]) for c in self.kept])
+
     def transform(self, df: DataFrame, extra: list[str] = (), on_unseen: str = "error") -> DataFrame:
         """Model table rows: keys, ``extra``, label, kept scaled columns and ``features``.
 

@@ -50,6 +50,7 @@ COMPLETENESS_ORDER = [
 
 # Natural key of a flight; a later delivery of the same key is a revision.
 FLIGHT_KEY = ["Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin"]
+FLIGHT_MONTH = ["Year", "Month"]
 
 # Delivery bookkeeping columns.
 INGEST_FILE = "ingest_file"

@@ -56,3 +56,26 @@ def test_incremental_clean_rows_follow_the_newest_version(spark, data_root, scra
         got = clean_flights_incremental_latest(spark, os.path.join(scratch, name), target)
     want = clean_flights(R.latest_per_key(raw, S.FLIGHT_KEY, [S.INGESTED_AT, S.ROW_ID]))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and got.count() > 0
+
+    from tarmac.plans.cleaning_jobs import latest_model_table
+    from tarmac.plans.flights import model_table
+
+    assert latest_model_table(spark, target).exceptAll(model_table(want, S.ARR_DELAY)[0]).count() == 0
+    assert latest_model_table(spark, target).count() == want.count()
+
+
+def test_a_merge_writes_only_the_periods_it_touches(spark, scratch):
+    def rows(*values):
+        return spark.createDataFrame(values, "Year string, Month string, n long, at long")
+
+    key, order, period = ["Year", "Month", "n"], ["at"], ["Year", "Month"]
+    table = R.PeriodTable(spark, os.path.join(scratch, "table"))
+    R.merge_latest(table, rows(("2008", "01", 1, 1), ("2008", "1", 1, 1), (None, "", 2, 1)), key, order, period)
+    before = table.parts()
+    assert len(before) == 3
+    touched = R.merge_latest(table, rows(("2008", "1", 1, 2), ("2008", "1", 3, 1)), key, order, period)
+    after = table.parts()
+    assert len(touched) == 1 and {p for p in before if before[p] != after[p]} == set(touched)
+    want = {("2008", "01", 1, 1), ("2008", "1", 1, 2), ("2008", "1", 3, 1), (None, "", 2, 1)}
+    assert {tuple(r) for r in table.read().collect()} == want
+    assert R.merge_latest(table, rows().limit(0), key, order, period) == [] and table.parts() == after
