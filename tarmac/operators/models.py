@@ -10,6 +10,9 @@ The tree models are MLlib's distributed learners. Feature tables hold vectors as
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import combinations_with_replacement
+from operator import mul
 
 import numpy as np
 from pyspark.ml.regression import (
@@ -171,6 +174,12 @@ def moment_aggregates(k: int, features: str = "features", label: str = "label")
     return aggs
 
 
+def sums_of_products(columns: list[str]) -> dict[tuple[str, ...], Column]:
+    """Exact sums of whole-number columns and of the products of any two, named like ``a*b``."""
+    terms = [(c,) for c in columns] + list(combinations_with_replacement(columns, 2))
+    return {t: F.sum(reduce(mul, [F.col(c).cast("long") for c in t])).alias("*".join(t)) for t in terms}
+
+
 @dataclass
 class Moments:
     n: int

@@ -8,9 +8,7 @@ keeps. A model and its error follow from those sums alone.
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import accumulate, combinations_with_replacement
-from operator import mul
 
 import numpy as np
 from pyspark import StorageLevel
@@ -46,19 +44,13 @@ def _name(columns: tuple[str, ...]) -> str:
     return "*".join(columns)
 
 
-def _sums(columns: list[str]) -> dict[tuple[str, ...], Column]:
-    """Sums of every column and of the products of any two."""
-    terms = [(c,) for c in columns] + list(combinations_with_replacement(columns, 2))
-    return {t: F.sum(reduce(mul, [F.col(c).cast("long") for c in t])).alias(_name(t)) for t in terms}
-
-
 def _add(a: dict, b: dict) -> dict:
     return {k: a.get(k, 0) + b.get(k, 0) for k in a.keys() | b.keys()}
 
 
 def _number_sums(rows: DataFrame, numbers: list[str]) -> dict[str, dict[tuple[str, ...], int]]:
     """Per month: ``()`` for the row count, and the sums that a correlation with the label takes."""
-    terms = {t: c for t, c in _sums([*numbers, LABEL]).items() if len(t) == 1 or LABEL in t or t[0] == t[1]}
+    terms = {t: c for t, c in ML.sums_of_products([*numbers, LABEL]).items() if len(t) == 1 or LABEL in t or t[0] == t[1]}
     found = rows.groupBy(MONTH).agg(F.count(F.lit(1)).alias("rows"), *terms.values()).collect()
     return {r[MONTH]: {(): r["rows"]} | {t: int(r[_name(t)]) for t in terms} for r in found}
 
@@ -103,7 +95,7 @@ def _feature_sums(rows: DataFrame, kept: dict[str, list[str]], texts: list[str],
     """
     used = {c for names in kept.values() for c in names}
     text, numbers = [c for c in texts if c in used], sorted(used - set(texts))
-    terms = _sums([*numbers, LABEL])
+    terms = ML.sums_of_products([*numbers, LABEL])
     cells = stored(rows.groupBy(MONTH, *text).agg(F.count(F.lit(1)).alias("rows"), *terms.values()), "sums-by-month")
     cells = cells.select("*", F.explode(_later(list(kept), same=True)).alias("target"))
     known = F.lit(True)

@@ -1,7 +1,6 @@
 """The backtest against models fitted month by month in numpy."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tarmac import schema as S
@@ -9,33 +8,16 @@ from tarmac.plans import backtest as B
 from tarmac.plans.flights import targeted
 from tarmac.operators import cleaning as C
 from tarmac.sources.tables import read_table
-
-ORDER = ["Dest", "Origin", "UniqueCarrier", "TailNum", "FlightNum", "TaxiOut", "Distance", "DepDelay", "CRSElapsedTime",
-         "CRSArrTime", "CRSDepTime", "DepTime", "DayOfWeek", "DayofMonth", "Month"]
-
+from tests.plain_model import PlainModel
 
 def one_month(train, test):
     """The expected report of one month."""
-    x, t = {}, {}
-    unseen = np.zeros(len(test), bool)
-    y = train.label.to_numpy(float)
-    for c in ORDER:
-        x[c], t[c] = train[c], test[c]
-        if c in S.TEXT_COLUMNS:
-            counts = train[c].value_counts()
-            index = {v: i for i, (_, v) in enumerate(sorted((-n, v) for v, n in counts.items()))}
-            x[c], t[c] = train[c].map(index), test[c].map(index)
-    kept = [c for c in ORDER if x[c].nunique() == 1 or len(set(y)) == 1 or abs(np.corrcoef(x[c], y)[0, 1]) >= 0.2]
-    for c in kept:
-        unseen |= t[c].isna().to_numpy()
-    sd = {c: x[c].std(ddof=0) or 1.0 for c in kept}
-    a = np.array([(x[c] - x[c].mean()) / sd[c] for c in kept]).reshape(len(kept), -1).T
-    spread = y.std() or 1.0
-    w = np.linalg.solve(a.T @ a / len(y) + 0.8 / spread * np.eye(len(kept)), a.T @ (y - y.mean()) / len(y))
-    b = np.array([(t[c] - x[c].mean()) / sd[c] for c in kept], float).reshape(len(kept), -1).T[~unseen]
-    goal = test.label.to_numpy(float)[~unseen]
-    errors = [np.sqrt(np.mean((goal - p) ** 2)) if len(goal) else None for p in (b @ w + y.mean(), y.mean())]
-    return [len(train), kept, int(unseen.sum()), len(goal), *errors]
+    model = PlainModel(train)
+    predicted = model.predict(test)
+    known = ~np.isnan(predicted)
+    errors = test.label.to_numpy(float)[known]
+    rmse = [np.sqrt(np.mean((errors - p) ** 2)) if len(errors) else None for p in (predicted[known], train.label.mean())]
+    return [len(train), model.kept, int((~known).sum()), len(errors), *rmse]
 
 
 def expected(rows):
