@@ -22,7 +22,7 @@ from tarmac.operators import sketches as SK
 from tarmac.operators.assembly import feature_array, vector_order
 from tarmac.operators.indexing import add_lookup, fit_category_dictionaries
 from tarmac.plans.features import fit_feature_model, index_order
-from tarmac.plans.flights import clean_flight_rows, model_table, raw_flight_records, targeted
+from tarmac.plans.flights import clean_flight_rows, model_table, raw_flight_records, stored_clean_flights, targeted
 from tarmac.operators.split import is_training
 from tarmac.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def index_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _indexed(spark: SparkSession, data_dir: str, target: str) -> tuple[DataFrame, list[str]]:
-    table = targeted(clean_flight_rows(spark, data_dir), target)
+    table = targeted(stored_clean_flights(spark, data_dir), target)
     candidates, texts = index_order(table, "label", [S.ROW_ID])
     dictionaries = fit_category_dictionaries(table, texts)
     return dictionaries.transform(table, texts, mode="replace"), candidates
@@ -79,7 +79,7 @@ def label_correlations_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's correlation with ArrDelay, whether it is kept at 0.20, and its vector place."""
-    table = targeted(clean_flight_rows(spark, data_dir), S.ARR_DELAY)
+    table = targeted(stored_clean_flights(spark, data_dir), S.ARR_DELAY)
     fm = fit_feature_model(table, S.FLIGHT_THRESHOLD)
     rows = [
         (c, fm.correlations[c], c in fm.kept, fm.kept.index(c) if c in fm.kept else None)
@@ -125,22 +125,22 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_feature_table_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model table for delay regression, fitted on all clean rows (threshold 0.20)."""
-    return model_table(clean_flight_rows(spark, data_dir), S.ARR_DELAY, S.FLIGHT_THRESHOLD)[0]
+    return model_table(stored_clean_flights(spark, data_dir), S.ARR_DELAY, S.FLIGHT_THRESHOLD)[0]
 
 
 def build_feature_table_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model table for the late-or-not classifier (threshold 0.20)."""
-    return model_table(clean_flight_rows(spark, data_dir), S.DELAY_STATUS, S.FLIGHT_THRESHOLD)[0]
+    return model_table(stored_clean_flights(spark, data_dir), S.DELAY_STATUS, S.FLIGHT_THRESHOLD)[0]
 
 
 def build_feature_table_default_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model table for delay regression at the library default threshold of 0.3."""
-    return model_table(clean_flight_rows(spark, data_dir), S.ARR_DELAY, S.DEFAULT_THRESHOLD)[0]
+    return model_table(stored_clean_flights(spark, data_dir), S.ARR_DELAY, S.DEFAULT_THRESHOLD)[0]
 
 
 def leak_free_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model table whose dictionaries, selection and ranges are fitted on training rows only."""
-    table = targeted(clean_flight_rows(spark, data_dir), S.ARR_DELAY)
+    table = targeted(stored_clean_flights(spark, data_dir), S.ARR_DELAY)
     table = table.withColumn("is_training", is_training(S.ROW_ID, S.TRAIN_FRACTION, S.SPLIT_SEED))
     fm = fit_feature_model(
         table, S.FLIGHT_THRESHOLD, keys=[S.ROW_ID, "is_training"], fit_rows=F.col("is_training")
@@ -153,7 +153,7 @@ SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 11)]
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept features at thresholds 0.05 to 0.50 for both targets, from one correlation pass."""
-    clean = clean_flight_rows(spark, data_dir)
+    clean = stored_clean_flights(spark, data_dir)
     keys = [S.ROW_ID, S.ARR_DELAY, S.DELAY_STATUS]
     candidates, texts = index_order(clean, S.ARR_DELAY, keys)
     indexed = fit_category_dictionaries(clean, texts).transform(clean, texts, mode="replace")

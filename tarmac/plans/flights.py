@@ -20,6 +20,7 @@ from tarmac.operators import metrics as M
 from tarmac.operators import models as ML
 from tarmac.operators.split import is_training, split_fraction
 from tarmac.plans.features import FeatureModel, build_feature_table
+from tarmac.scratch import stored
 from tarmac.sources.tables import read_table
 
 
@@ -47,6 +48,11 @@ def clean_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_flights(raw_flight_records(spark, data_dir, [S.ROW_ID, *S.REQUIRED_COLUMNS]))
 
 
+def stored_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean flight table, parsed once and written down for jobs that pass over it several times."""
+    return stored(clean_flight_rows(spark, data_dir), "clean-flights")
+
+
 def targeted(clean: DataFrame, target: str) -> DataFrame:
     """The clean table with ``target`` as ``label`` and the other target removed."""
     other = S.DELAY_STATUS if target == S.ARR_DELAY else S.ARR_DELAY

@@ -22,6 +22,7 @@ from tarmac.plans.flights import (
     clean_flight_rows,
     delay_job,
     model_table,
+    stored_clean_flights,
     targeted,
     train_named_model as train_named,
     with_split,
@@ -51,10 +52,7 @@ class _Cache:
 def _split_table(
     spark: SparkSession, data_dir: str, target: str = S.ARR_DELAY, cache: _Cache | None = None
 ) -> tuple[DataFrame, FeatureModel]:
-    clean = clean_flight_rows(spark, data_dir)
-    if cache is not None:
-        clean = cache.keep(clean)
-    table, fm = model_table(clean, target)
+    table, fm = model_table(stored_clean_flights(spark, data_dir), target)
     split = with_split(table)
     if cache is not None:
         split = cache.keep(split)
@@ -187,46 +185,49 @@ def constant_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_metrics(with_split(clean_flight_rows(spark, data_dir)))
 
 
-def _tree(spark: SparkSession, data_dir: str, name: str):
+def _tree(spark: SparkSession, data_dir: str, name: str, part: str) -> DataFrame:
+    """One report of a tree model: ``scored_test``, ``metrics`` or ``preview``."""
     target = S.DELAY_STATUS if name == "rfc" else S.ARR_DELAY
     split, fm = _split_table(spark, data_dir, target)
     result = train_named(split.drop("is_training"), name, fm.kept)
-    return result
+    report = stored(getattr(result, part), f"{name}-{part}")
+    result.release()
+    return report
 
 
 def gbt_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row predictions of 30 rounds of boosted regression trees."""
-    return _tree(spark, data_dir, "gbtr").scored_test
+    return _tree(spark, data_dir, "gbtr", "scored_test")
 
 
 def forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row predictions of a 20-tree random forest regressor."""
-    return _tree(spark, data_dir, "rfr").scored_test
+    return _tree(spark, data_dir, "rfr", "scored_test")
 
 
 def forest_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row late probabilities and classes of a 10-tree random forest classifier."""
-    return _tree(spark, data_dir, "rfc").scored_test
+    return _tree(spark, data_dir, "rfc", "scored_test")
 
 
 def holdout_rmse_gbtr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of the boosted trees."""
-    return _tree(spark, data_dir, "gbtr").metrics
+    return _tree(spark, data_dir, "gbtr", "metrics")
 
 
 def holdout_rmse_rfr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of the random forest regressor."""
-    return _tree(spark, data_dir, "rfr").metrics
+    return _tree(spark, data_dir, "rfr", "metrics")
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy of the random forest classifier."""
-    return _tree(spark, data_dir, "rfc").metrics
+    return _tree(spark, data_dir, "rfc", "metrics")
 
 
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five test rows with the smallest row_id, scored by the boosted trees."""
-    return _tree(spark, data_dir, "gbtr").preview
+    return _tree(spark, data_dir, "gbtr", "preview")
 
 
 def gbt_staged_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
