@@ -129,10 +129,10 @@ def split_words(
     return Words(raw, offsets, first, last, hashes, np.searchsorted(first, offsets))
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of whole rows of about ``SLICE_BYTES`` of text each."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of whole rows of about ``size`` bytes of text each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    run = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    run = np.cumsum(sizes, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
