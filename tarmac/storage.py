@@ -33,6 +33,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has written in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers ``v<n>`` under ``table_dir`` whose write completed (``_SUCCESS``)."""
     out = []
