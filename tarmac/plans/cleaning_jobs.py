@@ -16,6 +16,7 @@ from tarmac.operators import cleaning as C
 from tarmac.operators import revisions as R
 from tarmac.operators import validation as V
 from tarmac.operators.periods import WHOLE_TABLE, PeriodTable
+from tarmac.operators.spread import expected_late_arrivals
 from tarmac.plans.flights import model_table, raw_flight_records, targeted
 from tarmac.scratch import new_scratch_path
 from tarmac.sources.tables import read_table
@@ -161,3 +162,13 @@ def revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = F.to_utc_timestamp(F.col(f"__last.__order.{S.INGESTED_AT}"), spark.conf.get("spark.sql.session.timeZone"))
     period = F.date_format(newest, "yyyy-MM")
     return R.revision_drift(raw, S.FLIGHT_KEY, lenient_int(S.ARR_DELAY), [S.INGESTED_AT, S.ROW_ID], period)
+
+
+def delay_spread_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each airport, how many late arrivals to expect in a row once an aircraft leaves it.
+
+    Counts every flight once, in its newest delivered version.
+    """
+    clean = C.clean_flights(latest_flight_revision(spark, data_dir))
+    late = (F.col(S.DELAY_STATUS) == 1).alias("late")
+    return expected_late_arrivals(clean.select(F.col("Origin").alias("origin"), F.col("Dest").alias("dest"), late))
