@@ -1,20 +1,21 @@
 """Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
-Runs of ``SEED_WORDS`` words of the test items are looked up in every document. Where one
-matches, the item is aligned with the words around it, which also finds edited and paraphrased
-copies. Common phrases match in many places; most of them are left out before the alignment
-because too few of the words around them occur in the item for any alignment to be a copy. So
-a document's copies do not depend on the rest of the corpus. Words are compared in lower case
-and without punctuation.
-
-The test items are the query set: they go to every task, in blocks of ``BLOCK_ITEMS`` with one
-pass over the documents each. Items shorter than a seed cannot be told from chance and match nothing.
+Runs of ``SEED_WORDS`` words of the test items are looked up in every document. One rare run, or
+two common ones at nearly the same distance in both texts, lead to an alignment of the item with the
+words around them, which also finds edited and paraphrased copies. A run is common if it makes up
+more than one in ``COMMON_ONE_IN`` of the corpus's runs, whatever the size of the corpus. Places where
+too few of the words around occur in the item for any alignment to be a copy are left out before.
+Words are compared in lower case and without punctuation.
+
+The test items are the query set: they go to every task, in blocks of ``BLOCK_ITEMS`` with two
+passes over the documents each. An item of fewer than ``LEAST_WORDS`` words cannot be told from chance
+inside a text; it matches documents that consist of just these words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.alignment import CELLS, MATCH, MISMATCH, local_alignment, padded
+from tarmac.llm.tables import stored
 from tarmac.llm.words import LETTERS, Words, mix, slices, split_words
 
-SEED_WORDS = 4
+SEED_WORDS = 3
+COMMON_ONE_IN = 100_000  # so there are fewer common runs than this
+LEAST_WORDS = 4  # that a copy has in common with its item
 BLOCK_ITEMS = 50_000
 HITS_AT_ONCE = 2_000_000
 MIN_SHARE = 0.5  # of the score of the whole item
@@ -36,6 +40,13 @@ def _word_places(item: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
     return (mix(words + item.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(size - 1)).astype(np.int64)
 
 
+def _whole_texts(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts of exactly ``n`` words, and which texts these are."""
+    runs, at = words.ngrams(n)
+    text = np.flatnonzero(words.counts() == n)
+    return runs[np.searchsorted(at, words.bounds[text])], text
+
+
 @dataclass
 class TestItems:
     """Words and seeds of a block of test items."""
@@ -48,17 +59,51 @@ class TestItems:
     item: np.ndarray  # of each seed
     place: np.ndarray  # of each seed in its item
     has_word: np.ndarray  # true at the places of each item's words, and by chance at a few others
+    common: np.ndarray  # whether each seed is common in the corpus
+    short: list[tuple[np.ndarray, np.ndarray]]  # sorted hashes of the items of 1, 2, ... words, and the items
 
     @classmethod
     def read(cls, ids: np.ndarray, texts: pa.Array) -> TestItems:
         words = split_words(texts, lower=True, between=~LETTERS)
         seeds, at = words.ngrams(SEED_WORDS)
         item = words.text_of_word()[at]
+        long = words.counts()[item] >= LEAST_WORDS
+        seeds, at, item = seeds[long], at[long], item[long]
+        short = []
+        for n in range(1, LEAST_WORDS):
+            hashes, which = _whole_texts(words, n)
+            by_hash = np.argsort(hashes, kind="stable")
+            short.append((hashes[by_hash], which[by_hash]))
         order = np.argsort(seeds, kind="stable")
         place = at - words.bounds[item]
         has_word = np.zeros(2 ** (8 * len(words.hashes) + 1).bit_length(), bool)
         has_word[_word_places(words.text_of_word(), words.hashes, len(has_word))] = True
-        return cls(ids, words.hashes, words.bounds[:-1], words.counts(), seeds[order], item[order], place[order], has_word)
+        common = np.zeros(len(seeds), bool)
+        return cls(ids, words.hashes, words.bounds[:-1], words.counts(), seeds[order], item[order], place[order], has_word, common, short)
+
+    def seed_counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
+        """Seeds that occur in the texts, how often each does, and the number of all runs."""
+        runs, _ = split_words(texts, lower=True, between=~LETTERS).ngrams(SEED_WORDS)
+        return *np.unique(runs[self._seeds_at(runs)[0]], return_counts=True), len(runs)
+
+    def _seeds_at(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which runs are seeds, and the first row of each one's seed."""
+        if not len(self.seeds):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        low = np.searchsorted(self.seeds, runs)
+        found = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == runs)
+        return found, low[found]
+
+    def short_matches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Texts that consist of a short item, and the items."""
+        pairs = [np.empty((2, 0), np.int64)]
+        for n, (hashes, items) in enumerate(self.short, 1):
+            if len(hashes):
+                mine, text = _whole_texts(words, n)
+                low, high = (np.searchsorted(hashes, mine, side) for side in ("left", "right"))
+                nth = np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
+                pairs.append(np.stack([np.repeat(text, high - low), items[np.repeat(low, high - low) + nth]]))
+        return tuple(np.concatenate(pairs, axis=1))
 
     def most_score(self, item: np.ndarray, words: np.ndarray, low: np.ndarray, length: np.ndarray) -> np.ndarray:
         """A score that no alignment of each item with ``words[low:low + length]`` exceeds.
@@ -84,9 +129,8 @@ class TestItems:
         """The best copy of each item in each text, if it is one."""
         words = split_words(texts, lower=True, between=~LETTERS)
         runs, at = words.ngrams(SEED_WORDS)
-        low = np.searchsorted(self.seeds, runs)
-        found = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == runs)
-        low, at = low[found], at[found]
+        found, low = self._seeds_at(runs)
+        at = at[found]
         many = np.searchsorted(self.seeds, runs[found], "right") - low
         if many.sum() > HITS_AT_ONCE and len(texts) > 1:  # a phrase of very many items
             half = len(texts) // 2
@@ -98,12 +142,15 @@ class TestItems:
         text, item = words.text_of_word()[at], self.item[seed]
         begin = at - self.place[seed]  # where the item would begin
         order = np.lexsort([begin, item, text])
-        text, item, begin = text[order], item[order], begin[order]
+        text, item, begin, rare = text[order], item[order], begin[order], ~self.common[seed[order]]
         slack = 8 + self.length[item] // 4
         new = np.ones(len(text), bool)
         new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(begin) > slack[1:])
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(new)) - 1 if len(first) else first
+        n_rare = np.append(0, np.cumsum(rare))
+        enough = (last > first) | (n_rare[last + 1] > n_rare[first])
+        first, last = first[enough], last[enough]
         text, item, slack = text[first], item[first], slack[first]
         low = np.maximum(begin[first] - slack, words.bounds[text])
         high = np.minimum(begin[last] + self.length[item] + slack, words.bounds[text + 1])
@@ -122,31 +169,47 @@ class TestItems:
             score[rows], start[rows], end[rows] = found[0], found[1], found[2]
             a += len(rows)
         share = score / (MATCH * self.length[item]) if len(item) else score.astype(float)
-        real = np.flatnonzero((share >= MIN_SHARE) | (score >= MATCH * MIN_WORDS))
+        real = np.flatnonzero(((share >= MIN_SHARE) | (score >= MATCH * MIN_WORDS)) & (score >= MATCH * LEAST_WORDS))
         real = real[np.lexsort([-score[real], item[real], text[real]])]
         pair = text[real] * len(self.ids) + item[real]
         real = real[np.unique(pair, return_index=True)[1]]
         first_word = (low - words.bounds[text])[real]
+        short_text, short_item = self.short_matches(words)
         return {
-            "text": text[real],
-            "item_id": self.ids[item[real]],
-            "score": share[real],
-            "first_word": first_word + start[real],
-            "last_word": first_word + end[real] - 1,
+            "text": np.concatenate([text[real], short_text]),
+            "item_id": self.ids[np.concatenate([item[real], short_item])],
+            "score": np.concatenate([share[real], np.ones(len(short_text))]),
+            "first_word": np.concatenate([first_word + start[real], np.zeros(len(short_text), np.int64)]),
+            "last_word": np.concatenate([first_word + end[real], self.length[short_item]]) - 1,
         }
 
 
-def read_test_items(benchmark: DataFrame) -> list[TestItems]:
-    """The test items in blocks, without blocks that have no seed."""
+def mark_common_seeds(docs: DataFrame, block: TestItems) -> TestItems:
+    """Count the block's seeds in all of ``docs`` and note which are common."""
+    shared = docs.sparkSession.sparkContext.broadcast(block)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                seeds, counts, n_runs = shared.value.seed_counts(part.column("text"))
+                seed = pa.concat_arrays([pa.array(seeds.view(np.int64)), pa.nulls(1, pa.int64())])  # null: all runs
+                yield pa.RecordBatch.from_pydict({"seed": seed, "n": np.append(counts, n_runs)})
+
+    counts = stored(docs.select("text").mapInArrow(run, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")), "seed-counts")
+    total = counts.filter("seed is null").agg(F.sum("n")).first()[0] or 0
+    common = counts.filter(F.col("seed").isNotNull() & (F.col("n") * COMMON_ONE_IN > total)).select("seed").toArrow()
+    return replace(block, common=np.isin(block.seeds, common.column("seed").to_numpy().astype(np.int64).view(np.uint64)))
+
+
+def read_test_items(docs: DataFrame, benchmark: DataFrame) -> Iterator[TestItems]:
+    """The test items in blocks, without blocks that have no word."""
     items = benchmark.select("item_id", "text").filter("item_id is not null and text is not null").dropDuplicates()
     n_blocks = -(-items.count() // BLOCK_ITEMS)
-    blocks = []
     for block in range(n_blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block).orderBy("item_id", "text").toArrow()
         read = TestItems.read(rows.column("item_id").to_numpy(), rows.column("text").combine_chunks())
-        if len(read.seeds):
-            blocks.append(read)
-    return blocks
+        if len(read.words):
+            yield mark_common_seeds(docs, read)
 
 
 def find_test_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -155,7 +218,7 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id long, item_id long, score double, first_word long, last_word long"
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in read_test_items(benchmark):
+    for block in read_test_items(docs, benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -172,7 +235,7 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without a copy of a test item, with all their columns as they were."""
     clean = docs
-    for block in read_test_items(benchmark):
+    for block in read_test_items(docs, benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
