@@ -40,7 +40,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-MIN_GROUP = 50
+GROUP_WEIGHT = 50  # documents of the wider group that count beside those of a language or script
 MAX_SOURCE_SHARE = 0.05  # of a group's documents, as which the largest source counts at most
 # Width of each band: standard deviations to either side of the median, and the least width.
 BANDS = {
@@ -184,41 +184,48 @@ def band_groups(lang: Column, text: Column) -> Column:
     return F.array(F.concat(F.lit("language "), lang), F.concat(F.lit("script "), F.coalesce(script_of(text), F.lit("other"))), F.lit("all"))
 
 
-def _bands(good: DataFrame) -> DataFrame:
-    """``band_group`` and ``band`` for each group with ``MIN_GROUP`` rows of ``good`` (``groups``, ``source``, measures)."""
+def _quartiles(good: DataFrame) -> DataFrame:
+    """``band_group``, its number of rows ``n`` and the quartiles of its measures, for each group of ``good`` (``groups``, ``source``, measures)."""
     rows = good.select(F.explode("groups").alias("band_group"), F.coalesce("source", F.lit("")).alias("source"), *BANDS)
     rows = rows.filter("band_group is not null")
     sources = stored(rows.groupBy("band_group", "source").agg(F.count("*").alias("n")), "fertility-sources")
-    groups = sources.groupBy("band_group").agg(F.sum("n").alias("total")).filter(F.col("total") >= MIN_GROUP)
+    groups = sources.groupBy("band_group").agg(F.sum("n").alias("total"))
     weight = F.ceil(WEIGHT_ONE * F.least(F.lit(1.0), MAX_SOURCE_SHARE * F.col("total") / F.col("n")))
     weights = stored(sources.join(groups, "band_group").select("band_group", "source", weight.alias("weight")), "fertility-weights")
     # Rounded values keep the tables of distinct ones small.
     quartiles = [F.percentile(F.round(k, 3), [0.25, 0.5, 0.75], F.col("weight")).alias(k) for k in BANDS]
-    found = rows.join(broadcast_if_small(weights), ["band_group", "source"]).groupBy("band_group").agg(*quartiles)
-    limits = []
-    for k, (deviations, least) in BANDS.items():
-        q = F.col(k)
-        width = F.greatest(deviations * (q[2] - q[0]) / NORMAL_QUARTILES, F.lit(least))
-        limits.append(F.struct((q[1] - width).alias("low"), (q[1] + width).alias("high")).alias(k))
-    return stored(found.select("band_group", F.struct(*limits).alias("band")), "fertility-bands")
+    found = rows.join(broadcast_if_small(weights), ["band_group", "source"]).groupBy("band_group").agg(F.count("*").alias("n"), *quartiles)
+    return stored(found.select("band_group", F.struct("n", *BANDS).alias("band")), "fertility-bands")
 
 
 def judge(measured: DataFrame, name: str = "measures") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to stored measures with their ``groups`` (:func:`band_groups`) and ``source``.
 
-    Bands come from the documents that pass the plain rules. A document is judged by its first
-    group with ``MIN_GROUP`` of them; only where the whole table has fewer, by the plain rules alone.
+    Bands come from the documents that pass the plain rules. The quartiles of a language are mixed with
+    those of the script, and these with those of all documents: a group of ``n`` documents counts ``n``
+    against ``GROUP_WEIGHT`` for the wider one, so that nothing changes at once as a group grows. In the
+    same way the bands of a whole table of few documents are wider.
     """
     m = F.col(name)
     failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words)
-    bands = _bands(measured.filter(~failed).select("groups", "source", *[m[k].alias(k) for k in BANDS]))
+    bands = _quartiles(measured.filter(~failed).select("groups", "source", *[m[k].alias(k) for k in BANDS]))
     judged, levels = measured, ["band_0", "band_1", "band_2"]
     for i, level in enumerate(levels):
         of_level = bands.select("band_group", F.col("band").alias(level))
         judged = judged.join(broadcast_if_small(of_level), F.col("groups")[i] == F.col("band_group"), "left").drop("band_group")
-    band, inside = F.coalesce(*levels), F.lit(True)
-    for k in BANDS:
-        inside &= F.coalesce(m[k].between(band[k].low, band[k].high), F.lit(True))
+
+    def quartile(k: str, i: int) -> Column:
+        mixed = F.col(levels[-1])[k][i]
+        for level in reversed(levels[:-1]):
+            own, n = F.col(level)[k][i], F.col(level).n
+            mixed = F.coalesce((n * own + GROUP_WEIGHT * mixed) / (n + GROUP_WEIGHT), mixed, own)
+        return mixed
+
+    inside = F.lit(True)
+    for k, (deviations, least) in BANDS.items():
+        width = F.greatest(deviations * (quartile(k, 2) - quartile(k, 0)) / NORMAL_QUARTILES, F.lit(least))
+        width *= 1 + GROUP_WEIGHT / F.col(levels[-1]).n
+        inside &= F.coalesce(F.abs(m[k] - quartile(k, 1)) <= width, F.lit(True))
     return judged.withColumns({"base_failed": failed, "kept": ~failed & inside}).drop(*levels)
 
 
