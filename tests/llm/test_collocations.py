@@ -80,3 +80,16 @@ def test_phrases_with_equal_first_numbers_are_counted_apart():
     keys = np.array([[7, 2], [7, 1], [7, 2], [3, 9]], np.uint64)
     distinct, counts = collocations.counted(keys, np.ones(4, np.int64))
     assert distinct.tolist() == [[3, 9], [7, 1], [7, 2]] and counts.tolist() == [1, 1, 2]
+
+
+def test_shards_stay_small_however_large_the_corpus():
+    for words in (0, 10**6, 10**9, 10**10, 10**12):
+        count, more = collocations.shard_size(words)
+        assert 0 <= more < 8 and words <= 2**20 << 8 * count + more
+    keys = np.sort(np.random.default_rng(4).integers(0, 2**63, (4000, 1)).astype(np.uint64) << np.uint64(1), axis=0)
+    counts = np.arange(4000)
+    for size in ((1, 3), (1, 7), (2, 1)):
+        filters = list(collocations.filter_shards(keys, counts, *size))
+        read = [collocations.read_filter(*x, *size) for x in filters]
+        assert np.array_equal(np.concatenate([k for k, _ in read]), keys) and np.array_equal(np.concatenate([n for _, n in read]), counts)
+        assert len({x[0] for x in filters}) == len(filters) > 1500
