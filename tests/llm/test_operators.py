@@ -371,6 +371,19 @@ def test_every_language_is_learned(spark):
     assert {r.doc_id: r.score for r in found} == pytest.approx(dict(enumerate(score)) | {None: 0.0})
 
 
+def test_quality_model_learns_from_every_labelled_document(spark):
+    texts = [(i, "first" + " word" * (1 + i % 7), 1 if i % 3 else 0) for i in range(12_000)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    model = ranking.train_quality_model(table, table.select("doc_id", "quality"))
+    features = ranking.text_features(pa.array([t for _, t, _ in texts]))
+    assert np.allclose(model.center, features.mean(axis=0)) and np.allclose(model.scale, features.std(axis=0) + 1e-6)
+    assert model.cut == pytest.approx(np.sort(model.strength(features))[3999])
+    examples = spark.createDataFrame([(i, int(i > 0), [float(i)]) for i in range(40)], "doc_id long, label int, features array<double>")
+    one = ranking.QualityModel(np.zeros(1), np.full(1, 10.0), np.zeros(1), 0.0)
+    gaps = sorted(r.gap[0] for r in ranking.preference_pairs(examples, one, 1).collect())
+    assert gaps == pytest.approx([i / 10 for i in range(1, 40) for _ in range(ranking.ROUNDS)])
+
+
 def test_quality_ranking(spark, docs):
     rows = [(i, " ".join(prose(i, 80)), 1) for i in range(60)] + [(100 + i, " ".join(w + "###" for w in prose(i, 80)), 0) for i in range(40)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
