@@ -146,3 +146,15 @@ def test_tree_models_beat_baselines(spark, flights_01):
     assert rfr.test_rows == base.test_rows and rfr.test_rmse < 0.7 * base.baseline_rmse
     acc = model_jobs.holdout_accuracy(spark, flights_01).first()
     assert acc.accuracy >= base.majority_share + 0.10
+
+
+def test_training_rows_are_spread_over_tasks(spark, monkeypatch):
+    from tarmac.plans import flights
+
+    monkeypatch.setattr(flights, "ROWS_PER_TASK", 100)
+    rows = spark.range(950).withColumnRenamed("id", "row_id").withColumn("label", F.col("row_id") % 60)
+    table = rows.withColumn("features", F.array(F.col("label") / 60)).coalesce(1)
+    result = flights.train_named_model(table, "lr", ["x"])
+    sizes = [r["count"] for r in result.cached[0].groupBy(F.spark_partition_id()).count().collect()]
+    result.release()
+    assert len(sizes) == 10 and sum(sizes) == 950 and max(sizes) < 200
