@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from tarmac import schema as S
 from tarmac.operators.models import fit_ridge
-from tarmac.plans.flights import clean_flight_rows, model_table, with_split
+from tarmac.plans.flights import model_table, stored_clean_flights, with_split
 from tarmac.scratch import new_scratch_path
 from tarmac.sources.tables import stream_table
 from tarmac.streaming import flights as SF
 
 
 def _fitted(spark: SparkSession, data_dir: str):
-    table, features = model_table(clean_flight_rows(spark, data_dir), S.ARR_DELAY)
+    table, features = model_table(stored_clean_flights(spark, data_dir), S.ARR_DELAY)
     model = fit_ridge(with_split(table).where("is_training"), features.kept)
     return features, model
 

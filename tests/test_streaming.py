@@ -90,3 +90,13 @@ def test_job_reads_part_files_and_goes_on(spark, delivery_dirs, scratch):
     assert 0 < first < streamed.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert stream_clean_flights(spark, os.path.dirname(table), folder).count() == batch.count()
+
+
+def test_waiting_files_make_one_batch(spark, small_dir, scratch):
+    from tarmac.streaming.jobs import stream_clean_flights
+
+    raw = spark.read.parquet(os.path.join(small_dir, "flight_records.parquet"))
+    raw.repartition(20).write.parquet(os.path.join(scratch, "flight_records.parquet"))
+    streamed = stream_clean_flights(spark, scratch, os.path.join(scratch, "job"))
+    assert streamed.count() == clean_flights(raw).count()
+    assert [f for f in os.listdir(os.path.join(scratch, "job", "checkpoint", "commits")) if f.isdigit()] == ["0"]
