@@ -1,6 +1,7 @@
 """Plan shapes: work stays in the JVM, filters reach the scan, transforms add no shuffle."""
 
 import os
+import re
 
 from tarmac.operators.cleaning import clean_flights
 from tarmac.plans import cleaning_jobs, feature_jobs
@@ -22,6 +23,12 @@ def test_cleaning_is_one_jvm_stage_with_pushed_filters(spark, small_dir):
     assert "ArrTime" not in plan.split("ReadSchema:")[1].split("\n")[0].replace("CRSArrTime", "")
 
 
+def test_the_jvm_can_compile_the_cleaning_code(spark, small_dir, capsys):
+    cleaning_jobs.clean_flights(spark, small_dir).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes, default=0) < 8000  # bytes; HotSpot interprets longer methods
+
+
 def test_feature_transform_adds_no_shuffle(spark, small_dir):
     table = targeted(clean_flight_rows(spark, small_dir), "ArrDelay")
     model = fit_feature_model(table, 0.20)
