@@ -473,3 +473,21 @@ def test_copies_are_candidates_among_many_similar_lines(n):
     halves = [pa.RecordBatch.from_pydict({"place": r[:, 0], "line": r[:, 1]}) for r in np.array_split(rows, 2)]
     found = {pair for out in line_dedup._neighbours(iter(halves)) for pair in zip(out["a"].to_pylist(), out["b"].to_pylist())}
     assert sum((i, n + k) in found for k, i in enumerate(copies)) >= 0.85 * len(copies)
+
+
+def test_all_lines_of_a_band_are_compared(spark, monkeypatch):
+    """Copies far apart in their band are found, also when the band lies in two tasks and in several blocks."""
+    texts = [" ".join(prose(500 + i, 20)) for i in range(12)]
+    texts += [t[:50] + "7" + t[51:] for t in texts[:6]]
+    places = [(7 << line_dedup.ORDER_BITS) + i for i in range(len(texts))]
+    members = set()
+    for half in (slice(0, 9), slice(9, None)):
+        rows = pa.RecordBatch.from_pydict({"place": places[half], "line": list(range(len(texts)))[half]})
+        for out in line_dedup._neighbours(iter([rows.slice(0, 4), rows.slice(4)])):
+            members |= {(r["band"], r["a"]) for r in out.to_pylist() if r["a"] == r["b"]}
+    assert members == {(7, i) for i in range(len(texts))}
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 5)
+    lines = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "line long, bytes binary")
+    roots = spark.createDataFrame([(12, 0)], "node long, root long")
+    found = line_dedup._pairs_between_groups(spark.createDataFrame(sorted(members), "band long, line long"), roots, lines)
+    assert sorted(map(tuple, found.collect())) == [(i, 12 + i) for i in range(1, 6)]
