@@ -206,6 +206,26 @@ def test_lines_with_one_changed_letter_are_copies(spark):
     assert kept[1] == first and len(kept.get(2, [])) <= 1  # signatures miss a pair in a hundred at the shortest
 
 
+def test_copies_whose_signatures_differ_much_are_found(spark):
+    """The changed letter makes up much of these made-up lines' signatures."""
+    first = ["xaeucmdmqgfkyqmrrlxtmlqbwjdcbppkgjl", "corymaqflfjwojmtchgzfxigtdraveakjl", "cwodcziofmlfjaayrsbuahlewcvkvrgo", "iprlxaahtbepoecxrwwmkbexvgdoepfdij"]
+    second = [line[:at] + "7" + line[at + 1 :] for line, at in zip(first, (12, 17, 13, 14))]
+    others = [" ".join(prose(900 + i, 12)) for i in range(300)]
+    frame = spark.createDataFrame([(1, "\n".join(first + others)), (2, "\n".join(second))], "doc_id long, text string")
+    assert [r.doc_id for r in line_dedup.drop_repeated_lines(frame).collect()] == [1]
+
+
+def test_crowded_bands_give_the_same_groups(spark, monkeypatch):
+    lines = [" ".join(prose(700 + i, 12)) for i in range(6)]
+    texts = [line[: 9 + k] + "7" + line[10 + k :] for line in lines for k in range(12)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = []
+    for crowded in (100, 3):
+        monkeypatch.setattr(line_dedup, "CROWDED", crowded)
+        found.append({r.doc_id for r in line_dedup.drop_repeated_lines(frame).collect()})
+    assert found[0] == found[1] == set(range(0, len(texts), 12))
+
+
 def test_long_lines_of_one_language_are_no_copies():
     a, b = (pa.array([" ".join(prose(seed, 3000)).encode()]) for seed in (61, 62))
     assert line_dedup._alike(a, b, line_dedup.SHORT_RUN)[0] > 0.8 and not line_dedup.are_copies(a, b)[0]
