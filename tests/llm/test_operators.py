@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -320,6 +321,40 @@ def test_passages_are_found_behind_other_owners_of_their_seeds(spark):
     assert sorted(pairs) == [(2, 1), (2, 1), (3, 1), (3, 2), (4, 1), (4, 3), (7, 4)]
 
 
+def test_edited_passages_are_found_behind_other_owners_of_their_seeds(spark):
+    passage = prose(31, 60)
+    edited = [w if i % 14 != 13 else "changed" for i, w in enumerate(passage)]
+    texts = {i: passage[6 * (i % 8) : 6 * (i % 8) + 20] for i in [*range(8), *range(21, 29)]} | {20: passage, 30: edited}
+    rows = [(i, " ".join(prose(140 + i, 30) + t + prose(190 + i, 30))) for i, t in texts.items()]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(30, 20)}
+
+
+def test_all_stretches_of_a_seed_are_compared(monkeypatch):
+    """In blocks as well as at once, and whatever batches the rows come in."""
+    draw = np.random.default_rng(5)
+    kinds = draw.integers(1, 256, (6, passages.STRETCH), np.uint8)
+    rows = []
+    for doc in range(60):
+        codes = kinds[doc % 6].copy()
+        codes[draw.integers(6, passages.STRETCH, 3)] = draw.integers(1, 256, 3)
+        rows.append((7 + doc // 50, doc, 3, *codes.view(np.int64).tolist()))
+    for block, size in ((1000, 60), (7, 60), (7, 9), (1000, 1)):
+        monkeypatch.setattr(passages, "BLOCK", block)
+        names = ["seed", "doc_id", "word", *passages._CODES]
+        batches = [pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows[a : a + size]]) for a in range(0, 60, size)]
+        out = pa.Table.from_batches(passages._matches(iter(batches)))
+        blocks = out.filter(pc.is_valid(out["mine"])).to_batches()
+        later = [r for part in passages._compare_blocks(iter(blocks)) for r in part.to_pylist()]
+        assert bool(later) == (block == 7)
+        least = list(range(60))
+        links = [(r["doc_id"], r["other_id"]) for r in out.to_pylist() + later if r["reach"] and r["reach"] >= passages.MIN_WORDS]
+        for _ in range(60):
+            for i, j in links:
+                least[i] = least[j] = min(least[i], least[j])
+        assert least == [i % 6 if i < 50 else 50 + (i - 50) % 6 for i in range(60)]
+
+
 def test_every_owner_of_a_passage_is_found(spark):
     """Equals a search through all pairs, with short quotes at every place and second copies in one text."""
     draw = random.Random(15)
